@@ -57,10 +57,13 @@ def _feature_table(features: DataFrame) -> DataFrame:
 
 def default_cell_size(features: DataFrame) -> float:
     """Median feature side over ``CELLS_PER_FEATURE_SIDE``; one scalar aggregate."""
-    box = geo.bbox("geometry")
+    if "xmin" in features.columns:
+        box = {k: F.col(k) for k in ("xmin", "ymin", "xmax", "ymax")}
+    else:
+        box = geo.bbox("geometry")
+        features = features.filter(geo.has_vertices("geometry"))
     side = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
-    row = (features.filter(geo.has_vertices("geometry"))
-           .select(F.percentile_approx(side, 0.5).alias("side")).first())
+    row = features.select(F.percentile_approx(side, 0.5).alias("side")).first()
     side_value = row["side"] if row is not None else None
     if not side_value or side_value <= 0:
         return 1.0
@@ -76,10 +79,14 @@ def point_in_polygon_join(points: DataFrame, features: DataFrame,
     code, border included; a point in no region of a year gives one row with null
     code and name. ``coc_name`` is the greatest non-null name among containing rows.
     """
+    feats = _feature_table(features)
+    if features.sparkSession.sparkContext.getCheckpointDir():
+        # One row per boundary feature, read by three branches below: cut the
+        # lineage once instead of decoding and hashing every geometry three times.
+        feats = feats.checkpoint(eager=True)
     if cell_size is None:
-        cell_size = default_cell_size(features)
+        cell_size = default_cell_size(feats)
     h = F.lit(float(cell_size))
-    feats = _feature_table(features)
 
     def cell(v: F.Column | str) -> F.Column:
         return F.floor((F.col(v) if isinstance(v, str) else v) / h)

@@ -17,6 +17,7 @@ from areal.operators import checks, panel, profile, spatial
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
 from areal.plans.materialize import shared_table, table_location, write_table
+from areal.session import ensure_checkpoint_dir
 from areal.sources import boundaries as bnd
 from areal.sources import counts as pit
 from areal.sources import fair_rent as fmr
@@ -54,8 +55,11 @@ def tract_points(spark: SparkSession, root: str) -> DataFrame:
 
 def point_in_polygon_join(spark: SparkSession, root: str) -> DataFrame:
     """Regions containing each tract point, per boundary year."""
-    return shared_table(spark, root, "tract_regions", lambda: spatial.point_in_polygon_join(
-        tract_points(spark, root), scan_boundaries(spark, root)))
+    def build() -> DataFrame:
+        ensure_checkpoint_dir(spark)
+        points = shared_table(spark, root, "tract_points", lambda: tract_points(spark, root))
+        return spatial.point_in_polygon_join(points, scan_boundaries(spark, root))
+    return shared_table(spark, root, "tract_regions", build)
 
 
 def reproject_boundaries(spark: SparkSession, root: str) -> DataFrame:

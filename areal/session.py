@@ -39,9 +39,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into the configured shared folder."""
-    folder = checkpoint_dir(spark)
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """Make the SparkContext checkpoint into the configured shared folder, if any."""
+    try:
+        folder = checkpoint_dir(spark)
+    except RuntimeError:
+        return None
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
