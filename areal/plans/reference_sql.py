@@ -13,8 +13,12 @@ _PACKAGE = Path(__file__).resolve().parent.parent
 _FOLDERS = (_PACKAGE / "sources" / "sql", _PACKAGE / "operators" / "sql")
 
 
-def reference_sql(name: str) -> str:
-    """Text of the reference SQL of job ``name``."""
+# Files holding shared WITH-clause steps rather than one job's statement.
+_SHARED = ("tract_geography",)
+_USES = "-- uses: "
+
+
+def _read(name: str) -> str:
     for folder in _FOLDERS:
         path = folder / f"{name}.sql"
         if path.exists():
@@ -22,6 +26,20 @@ def reference_sql(name: str) -> str:
     raise KeyError(f"no reference SQL for {name}")
 
 
+def reference_sql(name: str) -> str:
+    """Text of the reference SQL of job ``name``, shared steps included.
+
+    A file whose first line is ``-- uses: <steps>`` continues the WITH clause of the
+    shared steps file and is appended to it.
+    """
+    text = _read(name)
+    first = text.splitlines()[0] if text else ""
+    if first.startswith(_USES):
+        return _read(first[len(_USES):].strip()) + "\n" + text
+    return text
+
+
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql")
+                  if p.stem not in _SHARED)
