@@ -126,3 +126,35 @@ def run_checks(df: DataFrame, checks: Sequence[Check], prefix: str = "") -> Data
         return spark.createDataFrame([], RESULT_SCHEMA)
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", (F.col("rows_checked") > 0) & (F.col("rows_failed") == 0))
+
+
+def check_values(df: DataFrame, expected: DataFrame, keys: Sequence[str],
+                 columns: Sequence[str], digits: int | None = None,
+                 name: str = "values") -> DataFrame:
+    """Chosen cells equal known values.
+
+    ``expected`` holds the key columns and the expected value of each checked
+    column. Every expected row is checked; a row fails when no row of ``df`` has its
+    key or any value differs (nulls equal nulls; optional rounding half to even).
+    One result row per checked column.
+    """
+    def rounded(c: Column) -> Column:
+        return F.bround(c, digits) if digits is not None else c
+
+    actual = df.select(*keys, *[F.col(c).alias(f"_a_{c}") for c in columns]) \
+        .withColumn("_found", F.lit(True))
+    joined = expected.select(*keys, *[F.col(c).alias(f"_e_{c}") for c in columns]) \
+        .join(actual, list(keys), "left")
+    found = F.coalesce(F.col("_found"), F.lit(False))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(columns):
+        same = rounded(F.col(f"_a_{c}")).eqNullSafe(rounded(F.col(f"_e_{c}")))
+        aggs.append(F.count_if(~(found & same)).alias(f"_f{i}"))
+    agg = joined.agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(f"{name}:equals").alias("check"), F.lit(c).alias("column"),
+                 F.col("_n").cast("long").alias("rows_checked"),
+                 F.col(f"_f{i}").cast("long").alias("rows_failed"))
+        for i, c in enumerate(columns)]))
+    return (agg.select(stacked.alias("r")).select("r.*")
+            .withColumn("passed", (F.col("rows_checked") > 0) & (F.col("rows_failed") == 0)))

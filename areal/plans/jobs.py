@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areal.operators import checks, panel, profile, spatial
+from areal.operators import catalog, checks, panel, profile, spatial
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
 from areal.plans.materialize import shared_table, table_location, write_table
@@ -23,6 +23,7 @@ from areal.sources import counts as pit
 from areal.sources import fair_rent as fmr
 from areal.sources import labour
 from areal.sources import rent_index as rent
+from areal.sources import sinks
 from areal.sources import survey
 from areal.sources.tables import read_table
 
@@ -310,6 +311,18 @@ def write_panel(spark: SparkSession, root: str, out_root: str | None = None) ->
     return spark.createDataFrame(written, "format string, path string")
 
 
+def variable_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Label, source, original geography, job and present count of each panel column."""
+    return catalog.variable_catalog(combined_panel(spark, root))
+
+
+def export_stata_parts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """One labelled Stata file per panel year; returns the manifest of files."""
+    out_root = out_root or table_location(spark, root, "panel_stata")
+    return write_table(spark, sinks.export_stata_parts(combined_panel(spark, root), out_root),
+                       root, "panel_stata_manifest")
+
+
 def summary_stats(spark: SparkSession, root: str) -> DataFrame:
     """Formatted exact summary statistics of every panel measure."""
     return profile.summary_stats(combined_panel(spark, root))

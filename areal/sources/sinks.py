@@ -1,0 +1,48 @@
+"""Writers: labelled per-year files for statistics packages.
+
+``export_stata_parts`` writes one Stata file per year. Each year's rows (one per
+region, so a group stays small) are converted by pandas on an executor, and the
+bytes go through Arrow's filesystem layer, so the target may be a local, HDFS or
+object-store folder. The job returns a manifest of the files written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+MANIFEST_SCHEMA = "year int, path string, rows long"
+# Stata limits variable labels to 80 characters.
+STATA_LABEL_LIMIT = 80
+
+
+def export_stata_parts(panel: DataFrame, out_root: str) -> DataFrame:
+    """Write ``panel_<year>.dta`` per year under ``out_root``; one manifest row per file."""
+    labels = {f.name: ((f.metadata or {}).get("label") or f.name)[:STATA_LABEL_LIMIT]
+              for f in panel.schema.fields}
+    root = out_root.rstrip("/")
+    columns = panel.columns
+
+    def write_year(key, pdf):
+        import io
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        year = key[0]
+        name = "missing" if year is None else str(int(year))
+        target = f"{root}/panel_{name}.dta"
+        buffer = io.BytesIO()
+        frame = pdf[columns].copy()
+        for c in frame.columns:
+            if frame[c].dtype == object:
+                frame[c] = frame[c].fillna("")
+        frame.to_stata(buffer, write_index=False, variable_labels=labels, version=118)
+        fs, path = pafs.FileSystem.from_uri(target) if "://" in target else (
+            pafs.LocalFileSystem(), target)
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(buffer.getvalue())
+        return pd.DataFrame({"year": [None if year is None else int(year)], "path": [target],
+                             "rows": [len(pdf)]})
+
+    return panel.groupBy("year").applyInPandas(write_year, MANIFEST_SCHEMA)
