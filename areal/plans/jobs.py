@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areal.operators import catalog, checks, panel, profile, spatial
+from areal.operators import catalog, checks, maps, panel, profile, spatial
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
 from areal.plans.materialize import shared_table, table_location, write_table
@@ -78,6 +78,38 @@ def map_extent(spark: SparkSession, root: str) -> DataFrame:
     return spatial.map_extent(scan_boundaries(spark, root))
 
 
+def simplify_boundaries(spark: SparkSession, root: str, keep: float = maps.DEFAULT_SMOOTH
+                        ) -> DataFrame:
+    """Boundaries with a fraction of each year's vertices kept, shared borders aligned."""
+    return maps.simplify_boundaries(scan_boundaries(spark, root), keep)
+
+
+def display_map(spark: SparkSession, root: str) -> DataFrame:
+    """National display layer, written once per application and read back."""
+    return shared_table(spark, root, "display_map",
+                        lambda: maps.display_map(scan_boundaries(spark, root)))
+
+
+def write_display_maps(spark: SparkSession, root: str, out_path: str | None = None
+                       ) -> DataFrame:
+    """Every year's display geometry stored partitioned by year; returns what was stored."""
+    out_path = out_path or table_location(spark, root, "display_maps")
+    maps.write_display_maps(display_map(spark, root), out_path)
+    return spark.read.parquet(out_path).select("coc_number", "coc_name", "year", "geometry")
+
+
+def choropleth_table(spark: SparkSession, root: str, year: int | None = None,
+                     measure: str = "homeless_per_1000_total_pop") -> DataFrame:
+    """One year of the display map with a panel measure scaled for colouring.
+
+    Without a year, the latest year of the panel is mapped.
+    """
+    panel_df = combined_panel(spark, root)
+    if year is None:
+        year = panel_df.agg(F.max("year")).first()[0]
+    return maps.choropleth_table(display_map(spark, root), panel_df, year, measure)
+
+
 # Crosswalks ------------------------------------------------------------------
 
 def build_tract_crosswalk(spark: SparkSession, root: str) -> DataFrame:
