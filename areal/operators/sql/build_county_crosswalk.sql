@@ -1,27 +1,4 @@
 -- uses: tract_geography
 -- County-to-region crosswalk: strict sums per county piece, county totals over all
 -- pieces (unassigned included), shares in both directions, unassigned pieces dropped.
-, pieces AS (
-    SELECT substr(tract_fips, 1, 5) AS county_fips, coc_number, year,
-           max(coc_name) AS coc_name, max(coc_pop) AS coc_pop, max(coc_renting_hh) AS coc_renting_hh,
-           CASE WHEN count(tract_pop) = count(*) THEN sum(tract_pop) END AS county_pop_in_coc,
-           CASE WHEN count(tract_renting_hh) = count(*) THEN sum(tract_renting_hh) END
-             AS county_renting_hh_in_coc
-    FROM tract_crosswalk
-    GROUP BY 1, 2, 3
-), county_totals AS (
-    SELECT county_fips, year,
-           CASE WHEN count(county_pop_in_coc) = count(*) THEN sum(county_pop_in_coc) END AS county_pop,
-           CASE WHEN count(county_renting_hh_in_coc) = count(*) THEN sum(county_renting_hh_in_coc) END
-             AS county_renting_hh
-    FROM pieces
-    GROUP BY 1, 2
-)
-SELECT p.county_fips, p.coc_number, p.year, p.coc_name, p.coc_pop, p.coc_renting_hh,
-       p.county_pop_in_coc, p.county_renting_hh_in_coc, c.county_pop, c.county_renting_hh,
-       p.county_pop_in_coc / nullif(p.coc_pop, 0) AS pct_coc_pop_from_county,
-       p.county_renting_hh_in_coc / nullif(p.coc_renting_hh, 0) AS pct_coc_renting_hh_from_county,
-       p.county_pop_in_coc / nullif(c.county_pop, 0) AS pct_county_pop_in_coc,
-       p.county_renting_hh_in_coc / nullif(c.county_renting_hh, 0) AS pct_county_renting_hh_in_coc
-FROM pieces p JOIN county_totals c USING (county_fips, year)
-WHERE p.coc_number IS NOT NULL
+SELECT * FROM county_crosswalk

@@ -14,7 +14,7 @@ _FOLDERS = (_PACKAGE / "sources" / "sql", _PACKAGE / "operators" / "sql")
 
 
 # Files holding shared WITH-clause steps rather than one job's statement.
-_SHARED = ("tract_geography",)
+_SHARED = ("tract_geography", "region_indicators", "panel_steps")
 _USES = "-- uses: "
 
 
@@ -29,13 +29,14 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     """Text of the reference SQL of job ``name``, shared steps included.
 
-    A file whose first line is ``-- uses: <steps>`` continues the WITH clause of the
-    shared steps file and is appended to it.
+    A file whose first line is ``-- uses: <steps> ...`` continues the WITH clause of
+    the shared steps files it names, which are put before it in that order.
     """
     text = _read(name)
     first = text.splitlines()[0] if text else ""
     if first.startswith(_USES):
-        return _read(first[len(_USES):].strip()) + "\n" + text
+        shared = [_read(step) for step in first[len(_USES):].split()]
+        return "\n".join(shared + [text])
     return text
 
 
