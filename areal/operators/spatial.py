@@ -144,6 +144,12 @@ def reproject_boundaries(scanned: DataFrame) -> DataFrame:
                           geo.to_lonlat("geometry").alias("geometry"))
 
 
+def project_boundaries(lonlat: DataFrame) -> DataFrame:
+    """Boundary rows given in longitude/latitude degrees, projected to EPSG:2163 metres."""
+    return lonlat.select("coc_number", "coc_name", "year",
+                         geo.from_lonlat("geometry").alias("geometry"))
+
+
 def move_regions(scanned: DataFrame, prefix: str = "AK", rotation: float = -27.0,
                  scale: float = 0.4, shift: tuple[float, float] = (-500000.0, -3250000.0)
                  ) -> DataFrame:

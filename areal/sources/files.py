@@ -42,3 +42,39 @@ def scan_labour_tsv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"labour file must have {len(LABOUR_COLUMNS)} columns, got {raw.columns}")
     named = raw.toDF(*LABOUR_COLUMNS)
     return named.withColumn("year", F.trim(F.col("year")).try_cast("int"))
+
+
+def discover_inputs(spark: SparkSession, folder: str, extensions: tuple[str, ...] = (".shp", ".gdb"),
+                    exclude: str | None = "metadata") -> DataFrame:
+    """Manifest of input files under ``folder`` (recursively) with the year in their path.
+
+    Lists files with the ``binaryFile`` source without reading their content, keeps
+    the given extensions (a ``.gdb`` folder counts as one input) and drops paths
+    containing ``exclude``. ``year`` is the first
+    number in the path below ``folder``, null unless it has four digits.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load(folder).select("path", "length", "modificationTime"))
+    # A file geodatabase is a folder: its files stand for the folder itself.
+    folder_entry = F.regexp_extract("path", r"^(.*?\.gdb)/", 1)
+    listing = (listing.withColumn("path", F.when(folder_entry != "", folder_entry)
+                                  .otherwise(F.col("path")))
+               .groupBy("path").agg(F.sum("length").alias("length"),
+                                    F.max("modificationTime").alias("modificationTime")))
+    path = F.col("path")
+    keep = F.lit(False)
+    for ext in extensions:
+        keep = keep | path.endswith(ext)
+    if exclude:
+        keep = keep & ~path.contains(exclude)
+    base = folder.rstrip("/").split("://")[-1]
+    relative = F.regexp_replace(path, r"^.*?" + _regex_escape(base) + "/?", "")
+    digits = F.regexp_extract(relative, r"(\d+)", 1)
+    return listing.filter(keep).select(
+        "path", F.when(F.length(digits) == 4, digits.cast("int")).alias("year"),
+        "length", "modificationTime")
+
+
+def _regex_escape(text: str) -> str:
+    import re
+    return re.escape(text)

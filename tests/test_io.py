@@ -57,3 +57,20 @@ def test_catalog_and_stata_export(spark, data_root, tmp_path):
     one = next(r for r in manifest if r["year"] is not None)
     back = pd.read_stata(one["path"])
     assert list(back.columns) == panel.columns and len(back) == one["rows"]
+
+
+def test_discover_inputs(spark, tmp_path):
+    from areal.sources.files import discover_inputs
+    files = ["national_2014/bnd_fy14.shp", "national_2014/bnd_fy14.dbf",
+             "states/2011/CA/CA_100.shp", "states/2011/CA/metadata/CA_100_old.shp",
+             "national_2019/bnd.gdb", "national_2018/bnd.gdb/a0001.gdbtable",
+             "national_2018/bnd.gdb/a0002.gdbtable"]
+    for f in files:
+        target = tmp_path / "in2020x" / f
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(b"x")
+    rows = discover_inputs(spark, str(tmp_path / "in2020x")).collect()
+    got = sorted((r["path"].split("in2020x/")[1], r["year"]) for r in rows)
+    assert got == [("national_2014/bnd_fy14.shp", 2014), ("national_2018/bnd.gdb", 2018),
+                   ("national_2019/bnd.gdb", 2019),
+                   ("states/2011/CA/CA_100.shp", 2011)]
