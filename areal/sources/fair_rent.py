@@ -15,28 +15,47 @@ from areal.functions.kernels import first_number, weighted_mean
 BEDROOMS = (0, 1, 2, 3, 4)
 TEXT_FIELDS = ("state", "county", "metro_code", "areaname", "metro")
 OLD_FIPS_HEADER = "fips2000"
+UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
+
+
+def ascii_lower(c: F.Column | str) -> F.Column:
+    """Lower-case ASCII letters only.
+
+    Workbook headers are ASCII; folding them with ``translate`` avoids loading the
+    JVM's Unicode case tables, a one-time cost of several seconds per executor.
+    """
+    return F.translate(F.col(c) if isinstance(c, str) else c, UPPER_ASCII, LOWER_ASCII)
 
 
 def fair_rent_normalize(cells: DataFrame) -> DataFrame:
-    """Typed rents per area and year with the row count per (year, state, county)."""
-    header = F.lower(F.col("header"))
-    value = F.col("value")
-    fields = [
-        F.max(F.when(header.startswith("fips") & (header != OLD_FIPS_HEADER), value))
-        .alias("fips10"),
-    ]
-    for n in BEDROOMS:
-        fields.append(F.max(F.when(header.isin(f"fmr{n}", f"fmr_{n}"), value)).alias(f"_fmr{n}"))
-    for name in TEXT_FIELDS:
-        fields.append(F.max(F.when(header == name, value)).alias(name))
-    rows = (cells.groupBy("file_path", "row_num").agg(*fields)
+    """Typed rents per area and year with the row count per (year, state, county).
+
+    A row's cells are gathered once into a map from lower-cased header to value (a
+    row is a few dozen cells), and each field is looked up in it. Headers are ASCII.
+    """
+    rows = (cells.groupBy("file_path", "row_num")
+            .agg(F.map_from_entries(F.collect_list(F.struct(ascii_lower("header"), "value")))
+                 .alias("_cells"))
             .withColumn("year", first_number("file_path").cast("int")))
+    cell = F.col("_cells")
+
+    def field(*names: str) -> F.Column:
+        value = F.lit(None).cast("string")
+        for name in reversed(names):
+            value = F.coalesce(F.try_element_at(cell, F.lit(name)), value)
+        return value
+
+    fips = F.map_values(F.map_filter(cell, lambda k, v: k.startswith("fips") & (k != OLD_FIPS_HEADER)))
     per_county = Window.partitionBy("year", "state", "county")
-    return rows.select(
-        "fips10", "year",
-        *[F.trim(F.col(f"_fmr{n}")).try_cast("double").alias(f"fmr{n}") for n in BEDROOMS],
-        F.substring("fips10", 1, 5).alias("fips5"),
-        *TEXT_FIELDS,
+    typed = rows.select(
+        F.array_max(fips).alias("fips10"), "year",
+        *[F.trim(field(f"fmr{n}", f"fmr_{n}")).try_cast("double").alias(f"fmr{n}")
+          for n in BEDROOMS],
+        *[field(name).alias(name) for name in TEXT_FIELDS])
+    return typed.select(
+        "fips10", "year", *[f"fmr{n}" for n in BEDROOMS],
+        F.substring("fips10", 1, 5).alias("fips5"), *TEXT_FIELDS,
         F.count(F.lit(1)).over(per_county).alias("count"))
 
 
