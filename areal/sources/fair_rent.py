@@ -7,7 +7,7 @@ header patterns. A row is the cells sharing ``(file_path, row_num)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions.kernels import first_number, weighted_mean
@@ -47,16 +47,22 @@ def fair_rent_normalize(cells: DataFrame) -> DataFrame:
         return value
 
     fips = F.map_values(F.map_filter(cell, lambda k, v: k.startswith("fips") & (k != OLD_FIPS_HEADER)))
-    per_county = Window.partitionBy("year", "state", "county")
     typed = rows.select(
         F.array_max(fips).alias("fips10"), "year",
         *[F.trim(field(f"fmr{n}", f"fmr_{n}")).try_cast("double").alias(f"fmr{n}")
           for n in BEDROOMS],
         *[field(name).alias(name) for name in TEXT_FIELDS])
-    return typed.select(
+    # Rows per (year, state, county), nulls forming their own group. An aggregate
+    # joined back (null-safe) rather than a window, so a large null group is counted
+    # with partial aggregation instead of in one task; the counts table has one row
+    # per county and year, small enough for adaptive execution to broadcast.
+    keys = ["year", "state", "county"]
+    counts = (typed.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+              .select(*[F.col(k).alias(f"_{k}") for k in keys], "count"))
+    on = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return typed.join(counts, on, "inner").select(
         "fips10", "year", *[f"fmr{n}" for n in BEDROOMS],
-        F.substring("fips10", 1, 5).alias("fips5"), *TEXT_FIELDS,
-        F.count(F.lit(1)).over(per_county).alias("count"))
+        F.substring("fips10", 1, 5).alias("fips5"), *TEXT_FIELDS, "count")
 
 
 def split_county_states(normalized: DataFrame) -> DataFrame:
