@@ -50,12 +50,17 @@ def tract_crosswalk(populations: DataFrame, assignments: DataFrame) -> DataFrame
     rows = populations.join(
         assignments.select("tract_fips", "year", "coc_number", "coc_name"),
         ["tract_fips", "year"], "left")
-    totals = (rows.filter(F.col("coc_number").isNotNull())
-              .groupBy("coc_number", "year")
+    assigned = rows.filter(F.col("coc_number").isNotNull())
+    totals = (assigned.groupBy("coc_number", "year")
               .agg(strict_sum("tract_pop").alias("coc_pop"),
                    zero_sum("tract_poverty_pop").alias("coc_poverty_pop"),
                    strict_sum("tract_renting_hh").alias("coc_renting_hh")))
-    joined = rows.join(totals, ["coc_number", "year"], "left")
+    # Unassigned rows (null region, often many per year) skip the join, so no join
+    # strategy ever has to send every null key to one task.
+    unassigned = (rows.filter(F.col("coc_number").isNull())
+                  .withColumns({c: F.lit(None).cast("double")
+                                for c in ("coc_pop", "coc_poverty_pop", "coc_renting_hh")}))
+    joined = assigned.join(totals, ["coc_number", "year"]).unionByName(unassigned)
     return joined.select(
         "tract_fips", "coc_number", "coc_name", "year", "tract_pop", "tract_poverty_pop",
         "tract_renting_hh", "coc_pop", "coc_poverty_pop", "coc_renting_hh",
