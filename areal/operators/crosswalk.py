@@ -117,3 +117,25 @@ def double_assigned_tracts(tract_xw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("n_regions"),
                  F.array_sort(F.collect_list("coc_number")).alias("regions"))
             .filter(F.col("n_regions") >= 2))
+
+
+def double_count_impact(tract_xw: DataFrame) -> DataFrame:
+    """Population and renter households counted more than once, per county and year.
+
+    A tract whose point lies in k overlapping regions adds its population k times to
+    its county's total; the excess is ``(k - 1)`` times the tract's values. Counties
+    without double-assigned tracts are left out. ``excess_share`` relates the excess
+    to the county's population counted once per tract.
+    """
+    per_tract = (tract_xw.filter(F.col("coc_number").isNotNull())
+                 .groupBy("tract_fips", "year")
+                 .agg(F.count(F.lit(1)).alias("_k"), F.max("tract_pop").alias("_pop"),
+                      F.max("tract_renting_hh").alias("_hh")))
+    county = F.substring("tract_fips", 1, 5)
+    return (per_tract.groupBy(county.alias("county_fips"), "year")
+            .agg(F.count_if(F.col("_k") >= 2).cast("long").alias("double_assigned_tracts"),
+                 F.sum((F.col("_k") - 1) * F.col("_pop")).alias("excess_pop"),
+                 F.sum((F.col("_k") - 1) * F.col("_hh")).alias("excess_renting_hh"),
+                 F.sum("_pop").alias("county_pop_once"))
+            .filter(F.col("double_assigned_tracts") > 0)
+            .withColumn("excess_share", F.try_divide("excess_pop", "county_pop_once")))

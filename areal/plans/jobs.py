@@ -136,6 +136,11 @@ def check_double_assigned_tracts(spark: SparkSession, root: str) -> DataFrame:
     return xw.double_assigned_tracts(build_tract_crosswalk(spark, root))
 
 
+def double_count_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per county and year, population counted twice through overlapping regions."""
+    return xw.double_count_impact(build_tract_crosswalk(spark, root))
+
+
 # Counts -----------------------------------------------------------------------
 
 def year_sheets(spark: SparkSession, root: str) -> DataFrame:

@@ -130,3 +130,21 @@ def test_double_assigned_tracts(spark, root):
     assert {(r["tract_fips"], r["year"]) for r in got} == set(sizes[sizes >= 2].index)
     for r in got:
         assert r["regions"] == sorted(r["regions"]) and r["n_regions"] == len(r["regions"])
+
+
+def test_double_count_impact_matches_pandas(spark, root):
+    xw = jobs.build_tract_crosswalk(spark, root).toPandas()
+    assigned = xw[xw.coc_number.notna()]
+    per_tract = assigned.groupby(["tract_fips", "year"]).agg(
+        k=("coc_number", "size"), pop=("tract_pop", "max")).reset_index()
+    per_tract["county_fips"] = per_tract.tract_fips.str[:5]
+    per_tract["excess"] = (per_tract.k - 1) * per_tract["pop"]
+    expected = {}
+    for (county, year), g in per_tract.groupby(["county_fips", "year"]):
+        if (g.k >= 2).any():
+            expected[(county, year)] = (int((g.k >= 2).sum()), g.excess.sum(min_count=1))
+    got = {(r["county_fips"], r["year"]): (r["double_assigned_tracts"], r["excess_pop"])
+           for r in jobs.double_count_impact(spark, root).collect()}
+    assert set(got) == set(expected)
+    for key, (n, excess) in expected.items():
+        assert got[key][0] == n and _close(got[key][1], None if pd.isna(excess) else float(excess))
