@@ -14,6 +14,7 @@ from areal.sources.sinks import export_stata_parts
 
 def test_scan_csv_keeps_leading_zeros_and_reads_missing(spark, tmp_path):
     path = tmp_path / "evictions.csv"
+    # Made-up county rows for the test, with a missing and an unparsable value.
     path.write_text("GEOID,year,evictions,eviction.filings\n"
                     "01752,2016,12,24\n01753,2016,NA,\n01754,2016,x,40\n")
     df = scan_csv(spark, str(path), {"year": "int", "evictions": "double",
@@ -26,6 +27,7 @@ def test_scan_csv_keeps_leading_zeros_and_reads_missing(spark, tmp_path):
 
 def test_labour_tsv_round_trip(spark, tmp_path):
     path = tmp_path / "labour.tsv"
+    # Made-up labour lines for the test: padding, a dash for missing, another measure.
     path.write_text("series_id\tyear\tperiod\tvalue\tfootnote_codes\n"
                     "LAUCN060010000000003   \t2015\tM01\t     5.1\t\n"
                     "LAUCN060010000000003   \t2009\tM01\t     7.0\t\n"
