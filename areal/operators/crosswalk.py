@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areal.functions.kernels import strict_sum, zero_sum
-from areal.sources.survey import TRACT_POPULATION_VARIABLES, survey_values
+from areal.sources.survey import TRACT_POPULATION_VARIABLES, survey_view
 
 TRACT_CROSSWALK_COLUMNS = (
     "tract_fips", "coc_number", "coc_name", "year", "tract_pop", "tract_poverty_pop",
@@ -34,10 +34,12 @@ COUNTY_CROSSWALK_COLUMNS = (
 )
 
 
-def tract_populations(acs: DataFrame) -> DataFrame:
-    """Population, poverty population and renter households per national tract-year."""
-    return survey_values(acs, "tract", TRACT_POPULATION_VARIABLES, national_only=True,
-                         id_name="tract_fips")
+def tract_populations(tracts: DataFrame) -> DataFrame:
+    """Population, poverty population and renter households per national tract-year.
+
+    ``tracts`` is a tract survey table (``areal.sources.survey.tract_table``).
+    """
+    return survey_view(tracts, TRACT_POPULATION_VARIABLES, id_name="tract_fips")
 
 
 def tract_crosswalk(populations: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from areal.sources.fair_rent import BEDROOMS
 from areal.sources.survey import (HOUSING_UNIT_VARIABLES, INCOME_VARIABLES,
                                   MEDICAID_FIRST_YEAR, MEDICAID_VARIABLES,
                                   PROGRAM_USE_VARIABLES, RENT_BURDEN_VARIABLES,
-                                  survey_values)
+                                  survey_view)
 
 REGION_KEYS = ("coc_number", "year")
 
@@ -28,10 +28,12 @@ def _assigned(tract_xw: DataFrame) -> DataFrame:
 
 # Tract measures ---------------------------------------------------------------
 
-def tract_rent_burden(acs: DataFrame) -> DataFrame:
-    """Rent-burden counts and median burden (as a fraction) per national tract-year."""
-    v = survey_values(acs, "tract", RENT_BURDEN_VARIABLES, national_only=True,
-                      id_name="tract_fips")
+def tract_rent_burden(tracts: DataFrame) -> DataFrame:
+    """Rent-burden counts and median burden (as a fraction) per national tract-year.
+
+    ``tracts`` is a tract survey table (``areal.sources.survey.tract_table``).
+    """
+    v = survey_view(tracts, RENT_BURDEN_VARIABLES, id_name="tract_fips")
     c = F.col
     return v.select(
         "tract_fips", "year",
@@ -42,16 +44,15 @@ def tract_rent_burden(acs: DataFrame) -> DataFrame:
         (c("median_rent_burden") / 100).alias("median_rent_burden"))
 
 
-def survey_wide(acs: DataFrame) -> DataFrame:
-    """Housing-unit counts per national tract-year in wide form."""
-    return survey_values(acs, "tract", HOUSING_UNIT_VARIABLES, national_only=True,
-                         id_name="fips")
+def survey_wide(tracts: DataFrame) -> DataFrame:
+    """Housing-unit counts per national tract-year in wide form, from a tract table."""
+    return survey_view(tracts, HOUSING_UNIT_VARIABLES, id_name="fips")
 
 
-def tract_program_use(acs: DataFrame) -> DataFrame:
+def tract_program_use(tracts: DataFrame) -> DataFrame:
     """Public programme use counts per national tract-year; Medicaid from 2012."""
     variables = {**PROGRAM_USE_VARIABLES, **MEDICAID_VARIABLES}
-    v = survey_values(acs, "tract", variables, national_only=True, id_name="fips")
+    v = survey_view(tracts, variables, id_name="fips")
     medicaid_year = F.col("year") >= MEDICAID_FIRST_YEAR
     return v.select(
         "fips", "year", *PROGRAM_USE_VARIABLES,

@@ -110,12 +110,26 @@ def choropleth_table(spark: SparkSession, root: str, year: int | None = None,
     return maps.choropleth_table(display_map(spark, root), panel_df, year, measure)
 
 
+# Survey tables ---------------------------------------------------------------
+
+def tract_survey(spark: SparkSession, root: str) -> DataFrame:
+    """Every tract code the panel uses, one scan of the extracts, written once."""
+    return shared_table(spark, root, "tract_survey",
+                        lambda: survey.tract_table(_t(spark, root, "acs_estimates")))
+
+
+def county_survey(spark: SparkSession, root: str) -> DataFrame:
+    """Every county code the panel uses, one scan of the extracts, written once."""
+    return shared_table(spark, root, "county_survey",
+                        lambda: survey.county_table(_t(spark, root, "acs_estimates")))
+
+
 # Crosswalks ------------------------------------------------------------------
 
 def build_tract_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     """Tract-to-region crosswalk, written as a table and read back."""
     def build() -> DataFrame:
-        pops = xw.tract_populations(_t(spark, root, "acs_estimates"))
+        pops = xw.tract_populations(tract_survey(spark, root))
         return xw.tract_crosswalk(pops, point_in_polygon_join(spark, root))
     return shared_table(spark, root, "tract_crosswalk", build)
 
@@ -187,12 +201,12 @@ def state_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def county_renter_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of households renting per county and year."""
-    return survey.county_renter_share(_t(spark, root, "acs_estimates"))
+    return survey.county_renter_share(county_survey(spark, root))
 
 
 def county_renter_households(spark: SparkSession, root: str) -> DataFrame:
     """Renter households per county and year."""
-    return survey.county_renter_households(_t(spark, root, "acs_estimates"))
+    return survey.county_renter_households(county_survey(spark, root))
 
 
 def region_renter_share(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +217,7 @@ def region_renter_share(spark: SparkSession, root: str) -> DataFrame:
 
 def tract_rent_burden(spark: SparkSession, root: str) -> DataFrame:
     """Rent-burden counts and median burden per national tract and year."""
-    return ind.tract_rent_burden(_t(spark, root, "acs_estimates"))
+    return ind.tract_rent_burden(tract_survey(spark, root))
 
 
 def region_rent_burden(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +228,7 @@ def region_rent_burden(spark: SparkSession, root: str) -> DataFrame:
 
 def survey_wide(spark: SparkSession, root: str) -> DataFrame:
     """Housing-unit variables per national tract and year."""
-    return ind.survey_wide(_t(spark, root, "acs_estimates"))
+    return ind.survey_wide(tract_survey(spark, root))
 
 
 def region_vacancy(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +238,7 @@ def region_vacancy(spark: SparkSession, root: str) -> DataFrame:
 
 def tract_program_use(spark: SparkSession, root: str) -> DataFrame:
     """Public programme use counts per national tract and year."""
-    return ind.tract_program_use(_t(spark, root, "acs_estimates"))
+    return ind.tract_program_use(tract_survey(spark, root))
 
 
 def region_program_use(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +250,7 @@ def region_program_use(spark: SparkSession, root: str) -> DataFrame:
 def region_income(spark: SparkSession, root: str) -> DataFrame:
     """County incomes averaged per region by population share, rounded."""
     return ind.region_income(build_county_crosswalk(spark, root),
-                             survey.county_income(_t(spark, root, "acs_estimates")))
+                             survey.county_income(county_survey(spark, root)))
 
 
 # Fair market rents ----------------------------------------------------------------

@@ -86,21 +86,47 @@ def is_national(geoid: str | F.Column = "geoid") -> F.Column:
     return state_number(geoid) < TERRITORY_STATE_CODE
 
 
+def survey_table(acs: DataFrame, geography: str, codes: list[str],
+                 national_only: bool = False) -> DataFrame:
+    """Every listed code of one geography in one wide row per ``(geoid, year)``.
+
+    For each code: ``v_<code>`` is ``V(geoid, code, year)`` and ``p_<code>`` tells
+    whether a row of that code exists (its estimate may still be null). Built with
+    one scan and one aggregate, so many views can share a single pass over the
+    extracts.
+    """
+    codes = sorted(set(codes))
+    rows = acs.filter((F.col("geography") == geography) & F.col("variable").isin(codes))
+    if national_only:
+        rows = rows.filter(is_national("geoid"))
+    estimate = clean_double("estimate")
+    aggs = []
+    for code in codes:
+        hit = F.col("variable") == code
+        aggs.append(F.max(F.when(hit, estimate)).alias(f"v_{code}"))
+        aggs.append(F.max(hit).alias(f"p_{code}"))
+    return rows.groupBy("geoid", F.col("year").cast("int").alias("year")).agg(*aggs)
+
+
+def survey_view(table: DataFrame, variables: Mapping[str, str],
+                id_name: str = "geoid") -> DataFrame:
+    """Rows of a survey table having any of ``variables``, values named by alias."""
+    present = F.lit(False)
+    for code in variables.values():
+        present = present | F.coalesce(F.col(f"p_{code}"), F.lit(False))
+    return table.filter(present).select(
+        F.col("geoid").alias(id_name), "year",
+        *[F.col(f"v_{code}").alias(alias) for alias, code in variables.items()])
+
+
 def survey_values(acs: DataFrame, geography: str, variables: Mapping[str, str],
                   national_only: bool = False, id_name: str = "geoid") -> DataFrame:
     """Wide view: one row per ``(geoid, year)`` having any of the variables.
 
     Each alias column is ``V(geoid, code, year)``. Repeated equal rows collapse.
     """
-    codes = list(variables.values())
-    rows = acs.filter((F.col("geography") == geography) & F.col("variable").isin(codes))
-    if national_only:
-        rows = rows.filter(is_national("geoid"))
-    estimate = clean_double("estimate")
-    aggs = [F.max(F.when(F.col("variable") == code, estimate)).alias(alias)
-            for alias, code in variables.items()]
-    return (rows.groupBy(F.col("geoid").alias(id_name), F.col("year").cast("int").alias("year"))
-            .agg(*aggs))
+    table = survey_table(acs, geography, list(variables.values()), national_only)
+    return survey_view(table, variables, id_name)
 
 
 def ingest_survey_extracts(acs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -136,22 +162,39 @@ def state_codes(acs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def county_renter_households(acs: DataFrame) -> DataFrame:
-    """Renter households per county and year."""
-    return survey_values(acs, "county", {"renting_households": "B25003_003"}, id_name="fips")
+# Codes read per geography by the national panel: one shared table each.
+TRACT_CODES = sorted({*TRACT_POPULATION_VARIABLES.values(), *RENT_BURDEN_VARIABLES.values(),
+                      *HOUSING_UNIT_VARIABLES.values(), *PROGRAM_USE_VARIABLES.values(),
+                      *MEDICAID_VARIABLES.values()})
+COUNTY_CODES = sorted({*COUNTY_HOUSEHOLD_VARIABLES.values(), *INCOME_VARIABLES.values()})
+
+
+def county_table(acs: DataFrame) -> DataFrame:
+    """All county codes of the panel in one wide table (see ``survey_table``)."""
+    return survey_table(acs, "county", COUNTY_CODES)
+
+
+def tract_table(acs: DataFrame) -> DataFrame:
+    """All national tract codes of the panel in one wide table (see ``survey_table``)."""
+    return survey_table(acs, "tract", TRACT_CODES, national_only=True)
+
+
+def county_renter_households(counties: DataFrame) -> DataFrame:
+    """Renter households per county and year, from a county survey table."""
+    return survey_view(counties, {"renting_households": "B25003_003"}, id_name="fips")
 
 
-def county_renter_share(acs: DataFrame) -> DataFrame:
-    """Share of households renting, per county and year."""
-    wide = survey_values(acs, "county", COUNTY_HOUSEHOLD_VARIABLES, id_name="county_fips")
+def county_renter_share(counties: DataFrame) -> DataFrame:
+    """Share of households renting, per county and year, from a county survey table."""
+    wide = survey_view(counties, COUNTY_HOUSEHOLD_VARIABLES, id_name="county_fips")
     return wide.select("county_fips", "year",
                        F.try_divide("renting_households", "total_households")
                        .alias("share_renters"))
 
 
-def county_income(acs: DataFrame) -> DataFrame:
+def county_income(counties: DataFrame) -> DataFrame:
     """County median household, family and individual incomes per year."""
-    return survey_values(acs, "county", INCOME_VARIABLES, id_name="county_fips")
+    return survey_view(counties, INCOME_VARIABLES, id_name="county_fips")
 
 
 def subdivision_households(acs: DataFrame, split_states: DataFrame) -> DataFrame:
