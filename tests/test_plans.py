@@ -39,6 +39,9 @@ def test_spatial_join_is_an_equi_join(spark, root):
 
 
 def test_survey_filters_reach_the_scan(spark, root):
-    plan = _plan(jobs.tract_rent_burden(spark, root))
+    from areal.sources.survey import tract_table
+    plan = _plan(tract_table(spark.read.parquet(f"{root}/acs_estimates.parquet")))
     assert "PushedFilters: [IsNotNull(geography), IsNotNull(geoid), EqualTo(geography,tract), In(variable" in plan
     assert "ReadSchema: struct<geoid:string,variable:string,estimate:double,year:int,geography:string>" in plan
+    # One scan and one shuffle build every tract measure of the panel.
+    assert plan.count("Scan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
