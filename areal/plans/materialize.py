@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areal.session import output_dir
 
-_written: dict[tuple[str, str, str], str] = {}
+_written: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def dataset_tag(root: str) -> str:
@@ -38,14 +38,19 @@ def write_table(spark: SparkSession, df: DataFrame, root: str, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _written[(spark.sparkContext.applicationId, root, name)] = path
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[(spark.sparkContext.applicationId, root, name)] = table
+    return table
 
 
 def shared_table(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    """Table written earlier in this application, or ``build()`` written now."""
+    """Table written earlier in this application, or ``build()`` written now.
+
+    The DataFrame read back after writing is kept and handed out again, so later
+    jobs skip listing and reading the table's footers.
+    """
     key = (spark.sparkContext.applicationId, root, name)
-    path = _written.get(key)
-    if path is not None:
-        return spark.read.parquet(path)
+    table = _written.get(key)
+    if table is not None and table.sparkSession is spark:
+        return table
     return write_table(spark, build(), root, name)

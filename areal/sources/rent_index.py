@@ -20,10 +20,9 @@ def month_columns(rents: DataFrame) -> list[str]:
 def zip_annual_rent(rents: DataFrame) -> DataFrame:
     """Plain mean of each ZIP's present monthly values per year."""
     months = month_columns(rents)
-    long = rents.select(
-        F.col("region_name").cast("string").alias("zip"),
-        *[clean_double(c).alias(c) for c in months],
-    ).unpivot("zip", months, "month", "rent")
+    long = (rents.select(F.col("region_name").cast("string").alias("zip"), *months)
+            .unpivot("zip", months, "month", "rent")
+            .withColumn("rent", clean_double("rent")))
     return (long.filter(F.col("rent").isNotNull())
             .withColumn("year", F.substring("month", 2, 4).cast("int"))
             .groupBy("zip", "year").agg(F.avg("rent").alias("annual_mean_rent")))
