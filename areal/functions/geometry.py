@@ -94,18 +94,27 @@ def scan_line_crossings(geometry: Column | str, line_y: Column) -> Column:
     return F.array_sort(xs)
 
 
-def widest_span_midpoint(crossings: Column) -> Column:
-    """Midpoint x of the widest inside interval (even-odd), leftmost on ties."""
+def inside_spans(crossings: Column) -> Column:
+    """Inside intervals (even-odd) of sorted crossings as ``struct<w, mid>``."""
     n_spans = F.floor(F.size(crossings) / 2).cast("int")
-    spans = F.transform(
+    return F.transform(
         F.filter(F.sequence(F.lit(0), F.greatest(n_spans - 1, F.lit(0))), lambda k: k < n_spans),
         lambda k: F.struct(
             (F.get(crossings, 2 * k + 1) - F.get(crossings, 2 * k)).alias("w"),
             ((F.get(crossings, 2 * k) + F.get(crossings, 2 * k + 1)) / 2).alias("mid")))
-    widest = F.array_max(F.transform(spans, lambda s: s["w"]))
+
+
+def widest_midpoint(spans: Column) -> Column:
+    """Midpoint of the widest span, the leftmost on ties (spans are in x order)."""
+    widest = F.array_max(F.transform(spans, lambda t: t["w"]))
     return F.get(F.filter(spans, lambda s: s["w"] == widest), 0)["mid"]
 
 
+def widest_span_midpoint(crossings: Column) -> Column:
+    """Midpoint x of the widest inside interval (even-odd), leftmost on ties."""
+    return widest_midpoint(inside_spans(crossings))
+
+
 def _map_vertices(geometry: Column | str, fn) -> Column:
     """Apply ``fn(x, y) -> (x', y')`` to every vertex, keeping structure."""
     def point(p: Column) -> Column:

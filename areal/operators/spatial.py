@@ -38,8 +38,11 @@ def tract_points(shapes: DataFrame) -> DataFrame:
             .select(F.col("geoid").alias("tract_fips"), "geometry")
             .withColumn("_line_y", geo.scan_line_y("geometry"))
             .withColumn("_xs", geo.scan_line_crossings("geometry", F.col("_line_y")))
+            .withColumn("_spans", geo.inside_spans(F.col("_xs")))
+            .withColumn("_widest", F.array_max(F.transform("_spans", lambda t: t["w"])))
             .select("tract_fips",
-                    geo.widest_span_midpoint(F.col("_xs")).alias("point_x"),
+                    F.get(F.filter("_spans", lambda s: s["w"] == F.col("_widest")), 0)["mid"]
+                    .alias("point_x"),
                     F.col("_line_y").alias("point_y")))
 
 
