@@ -164,3 +164,24 @@ def test_income_rounds_half_to_even(spark):
                                    "family_income double, individual_earnings double")
     got = ind.region_income(xw, income).collect()[0]
     assert (got["household_income"], got["family_income"], got["individual_earnings"]) == (2.0, 2.0, 4.0)
+
+
+def test_check_without_rows_fails(spark):
+    from areal.operators import checks
+    empty = spark.createDataFrame([], "coc_number string, year int, rate double")
+    rows = {(r["check"], r["column"]): r for r in checks.run_checks(empty, [
+        checks.not_null("rate"), checks.distinct("coc_number", "year"),
+        checks.sums_to_1("rate", by=["coc_number"])]).collect()}
+    assert all(r["rows_checked"] == 0 and not r["passed"] for r in rows.values())
+    assert len(rows) == 3
+
+
+def test_between_bounds_and_nulls(spark):
+    from areal.operators import checks
+    df = spark.createDataFrame([(0.0,), (1.0,), (None,), (1.5,)], "x double")
+    got = {r["check"]: r["rows_failed"] for r in checks.run_checks(df, [
+        checks.between("x", lo=0, hi=1)], "strict").unionByName(checks.run_checks(df, [
+            checks.between("x", lo=0, hi=1, na_pass=True)], "lenient")).unionByName(
+        checks.run_checks(df, [checks.between("x", lo=0, hi=1, lo_exclusive=True,
+                                              na_pass=True)], "open")).collect()}
+    assert got == {"strict:between": 2, "lenient:between": 1, "open:between": 2}

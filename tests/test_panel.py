@@ -113,3 +113,21 @@ def test_approx_summary_ranks(panel):
         rank = values.index(r["median"])
         assert abs(rank - 0.5 * (k - 1)) <= 0.01 * k + 1
     assert isinstance(pd.__version__, str)
+
+
+def test_exact_summary_stats_match_pandas(panel):
+    pdf = panel.toPandas()
+    stats = {r["variable"]: r for r in profile.summary_stats(panel).collect()}
+
+    def fmt(x):
+        if x is None or pd.isna(x):
+            return None
+        return f"{x:,.2f}" if abs(x) <= 1 else f"{x:,.0f}"
+
+    for col in ("coc_pop", "avg_fmr2", "coc_poverty_rate"):
+        values = pdf[col].dropna().astype(float)
+        row = stats[col]
+        assert row["N"] == len(pdf)
+        assert row["median"] == fmt(values.quantile(0.5))
+        assert row["p90"] == fmt(values.quantile(0.9))
+        assert row["min"] == fmt(values.min()) and row["max"] == fmt(values.max())
