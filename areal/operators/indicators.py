@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from areal.functions.kernels import (allocate, carried_missing, missing_weight,
                                      ratio_of_sums, weighted_mean, zero_sum)
 from areal.sources.fair_rent import BEDROOMS
-from areal.sources.survey import (HOUSING_UNIT_VARIABLES, INCOME_VARIABLES,
+from areal.sources.survey import (COUNTY_HOUSEHOLD_VARIABLES, HOUSING_UNIT_VARIABLES,
+                                  INCOME_VARIABLES,
                                   MEDICAID_FIRST_YEAR, MEDICAID_VARIABLES,
                                   PROGRAM_USE_VARIABLES, RENT_BURDEN_VARIABLES,
                                   survey_view)
@@ -188,3 +189,93 @@ def region_homeless_rates(populations: DataFrame, overall: DataFrame) -> DataFra
         total.alias("homeless_rate_total_pop"), poverty.alias("homeless_rate_in_poverty"),
         (total * 1000).alias("homeless_per_1000_total_pop"),
         (poverty * 1000).alias("homeless_per_1000_in_poverty"))
+
+
+# Many indicators in one pass -------------------------------------------------------
+
+def _code(variables: dict[str, str], alias: str) -> F.Column:
+    return F.col(f"v_{variables[alias]}")
+
+
+def tract_region_measures(tract_xw: DataFrame, tracts: DataFrame, tract_rent: DataFrame
+                          ) -> DataFrame:
+    """Every tract-based region indicator with one join and one aggregate.
+
+    Same values as ``region_populations``, ``region_rent_burden``,
+    ``region_vacancy``, ``region_program_use`` and ``region_rent_index`` of the
+    crosswalk module and this one: those join the crosswalk to a view of the tract
+    survey table each, and a missing view row behaves exactly like a row of nulls,
+    so one left join to the whole table serves them all.
+    """
+    measures = tracts.withColumnRenamed("geoid", "tract_fips")
+    joined = (_assigned(tract_xw).join(measures, ["tract_fips", "year"], "left")
+              .join(tract_rent, ["year", "tract_fips"], "left"))
+    b, h, p, m = (RENT_BURDEN_VARIABLES, HOUSING_UNIT_VARIABLES, PROGRAM_USE_VARIABLES,
+                  MEDICAID_VARIABLES)
+    count_30_plus = (_code(b, "count_30_35") + _code(b, "count_35_40")
+                     + _code(b, "count_40_50") + _code(b, "count_50_plus"))
+    total_computed = _code(b, "total") - _code(b, "not_computed")
+    medicaid_year = F.col("year") >= MEDICAID_FIRST_YEAR
+
+    def medicaid(alias: str) -> F.Column:
+        return F.when(medicaid_year, _code(m, alias))
+
+    w_tract = "pct_coc_pop_from_tract"
+    agg = joined.groupBy(*REGION_KEYS).agg(
+        F.max("coc_pop").alias("coc_pop"),
+        F.max("coc_poverty_pop").alias("coc_poverty_pop"),
+        ratio_of_sums(count_30_plus, total_computed).alias("share_rent_over_30_pct_inc"),
+        ratio_of_sums(_code(b, "count_50_plus"), total_computed)
+        .alias("share_rent_over_50_pct_inc"),
+        weighted_mean(_code(b, "median_rent_burden") / 100, w_tract).alias("median_rent_burden"),
+        ratio_of_sums(_code(h, "vacant_housing_units"), _code(h, "total_housing_units"))
+        .alias("gross_vacancy_rate"),
+        F.try_divide(zero_sum(_code(h, "for_rent")),
+                     zero_sum(_code(h, "occupied_rental_units")) + zero_sum(_code(h, "for_rent"))
+                     + zero_sum(_code(h, "rented_not_occupied"))).alias("rental_vacancy_rate"),
+        ratio_of_sums(_code(p, "hh_with_snap"), _code(p, "total_hh_snap"))
+        .alias("shr_hh_with_snap"),
+        ratio_of_sums(_code(p, "hh_with_pub_assist"), _code(p, "total_hh_pub_assist"))
+        .alias("shr_hh_with_pub_assist"),
+        ratio_of_sums(_code(p, "hh_with_snap_or_pub_assist"),
+                      _code(p, "total_hh_snap_or_pub_assist"))
+        .alias("shr_hh_with_snap_or_pub_assist"),
+        ratio_of_sums(_code(p, "hh_with_ssi"), _code(p, "total_hh_ssi")).alias("shr_hh_with_ssi"),
+        F.try_divide(zero_sum(medicaid("male_19_64_with_medicaid"))
+                     + zero_sum(medicaid("female_19_64_with_medicaid")),
+                     zero_sum(medicaid("total_male_19_64"))
+                     + zero_sum(medicaid("total_female_19_64"))).alias("shr_with_medicaid"),
+        weighted_mean("tract_annual_mean_rent", w_tract).alias("coc_rent_zillow"),
+        carried_missing(w_tract, "tract_share_na_rent").alias("coc_share_na_rent_zillow"))
+    return agg.withColumn("coc_poverty_rate", F.try_divide("coc_poverty_pop", "coc_pop"))
+
+
+def county_region_measures(county_xw: DataFrame, counties: DataFrame,
+                           unemployment: DataFrame, evictions: DataFrame) -> DataFrame:
+    """Renter share, unemployment, evictions and incomes with one join chain and one
+    aggregate; every joined table has at most one row per county and year."""
+    measures = counties.withColumnRenamed("geoid", "county_fips")
+    joined = (county_xw.join(measures, ["county_fips", "year"], "left")
+              .join(unemployment, ["county_fips", "year"], "left")
+              .join(evictions, ["county_fips", "year"], "left"))
+    w = "pct_coc_pop_from_county"
+    share_renters = F.try_divide(_code(COUNTY_HOUSEHOLD_VARIABLES, "renting_households"),
+                                 _code(COUNTY_HOUSEHOLD_VARIABLES, "total_households"))
+    agg = joined.groupBy(*REGION_KEYS).agg(
+        weighted_mean(share_renters, w).alias("avg_renter_share"),
+        weighted_mean("unemployment_rate", w).alias("coc_unemployment_rate"),
+        missing_weight("unemployment_rate", w).alias("share_na_coc_unemployment_rate"),
+        missing_weight("evictions", "pct_coc_renting_hh_from_county")
+        .alias("missing_evictions_rate"),
+        allocate("eviction_filings", "pct_county_renting_hh_in_coc").alias("eviction_filings"),
+        allocate("evictions", "pct_county_renting_hh_in_coc").alias("evictions"),
+        F.max("coc_renting_hh").alias("_renting_hh"),
+        F.count("evictions").alias("_with_data"),
+        *[F.bround(weighted_mean(_code(INCOME_VARIABLES, a), w), 0).alias(a)
+          for a in INCOME_VARIABLES])
+    covered = F.col("_renting_hh") * (1 - F.col("missing_evictions_rate"))
+    has_data = F.col("_with_data") > 0
+    return (agg.withColumn("eviction_filing_rate",
+                           F.when(has_data, F.try_divide("eviction_filings", covered)))
+            .withColumn("eviction_rate", F.when(has_data, F.try_divide("evictions", covered)))
+            .drop("_renting_hh", "_with_data"))

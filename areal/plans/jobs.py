@@ -344,11 +344,12 @@ def combined_panel(spark: SparkSession, root: str) -> DataFrame:
     """The labelled 41-column region-by-year panel, written once and read back."""
     def build() -> DataFrame:
         indicators = [
-            region_populations(spark, root), region_renter_share(spark, root),
-            region_fair_rent(spark, root), region_rent_index(spark, root),
-            region_rent_burden(spark, root), region_vacancy(spark, root),
-            region_unemployment(spark, root), region_program_use(spark, root),
-            region_evictions(spark, root), region_income(spark, root),
+            ind.tract_region_measures(build_tract_crosswalk(spark, root), tract_survey(spark, root),
+                                      tract_rent_index(spark, root)),
+            ind.county_region_measures(build_county_crosswalk(spark, root),
+                                       county_survey(spark, root), county_unemployment(spark, root),
+                                       scan_evictions(spark, root)),
+            region_fair_rent(spark, root),
         ]
         return panel.combined_panel(region_list(spark, root), region_categories(spark, root),
                                     region_homeless_rates(spark, root), indicators)

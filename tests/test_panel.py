@@ -131,3 +131,31 @@ def test_exact_summary_stats_match_pandas(panel):
         assert row["median"] == fmt(values.quantile(0.5))
         assert row["p90"] == fmt(values.quantile(0.9))
         assert row["min"] == fmt(values.min()) and row["max"] == fmt(values.max())
+
+
+def test_one_pass_measures_equal_single_indicators(spark, root):
+    """The panel's one-pass tract and county measures equal the single jobs."""
+    from areal.operators import indicators as ind
+    tract = ind.tract_region_measures(jobs.build_tract_crosswalk(spark, root),
+                                      jobs.tract_survey(spark, root),
+                                      jobs.tract_rent_index(spark, root))
+    county = ind.county_region_measures(jobs.build_county_crosswalk(spark, root),
+                                        jobs.county_survey(spark, root),
+                                        jobs.county_unemployment(spark, root),
+                                        jobs.scan_evictions(spark, root))
+    singles = {
+        tract: [jobs.region_populations, jobs.region_rent_burden, jobs.region_vacancy,
+                jobs.region_program_use, jobs.region_rent_index],
+        county: [jobs.region_renter_share, jobs.region_unemployment, jobs.region_evictions,
+                 jobs.region_income],
+    }
+
+    def rows(df, columns):
+        return sorted((tuple(None if isinstance(v, float) and math.isnan(v) else
+                             (round(v, 9) if isinstance(v, float) else v) for v in r)
+                       for r in df.select(*columns).collect()), key=str)
+
+    for merged, single_jobs in singles.items():
+        for job in single_jobs:
+            single = job(spark, root)
+            assert rows(merged, single.columns) == rows(single, single.columns), job.__name__
