@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areal.functions.tables import literal_table
 from areal.operators.panel import PANEL_LABELS
 
 # Per panel column: data source, geography the source publishes it for, and the
@@ -75,7 +76,7 @@ def variable_catalog(panel: DataFrame, excluded: Iterable[str] = ()) -> DataFram
         label = (field.metadata or {}).get("label") or PANEL_LABELS.get(field.name, field.name)
         source, geography, job = VARIABLE_SOURCES.get(field.name, (None, None, None))
         rows.append((field.name, pos + 1, label, source, geography, job))
-    facts = panel.sparkSession.createDataFrame(rows, CATALOG_SCHEMA)
+    facts = literal_table(panel.sparkSession, rows, CATALOG_SCHEMA)
     present = panel.agg(*[F.count(c).alias(c) for c in columns])
     counts = present.unpivot([], columns, "variable", "n_present")
     # The fact table has one row per column, so broadcasting it is always safe.

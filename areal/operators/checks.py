@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions.kernels import strict_sum
+from areal.functions.tables import literal_table
 
 SUM_TOLERANCE = 0.00001
 RESULT_SCHEMA = "check string, column string, rows_checked bigint, rows_failed bigint, " \
@@ -123,7 +124,7 @@ def run_checks(df: DataFrame, checks: Sequence[Check], prefix: str = "") -> Data
             for n, c, k, f in row_outputs]))
         parts.insert(0, agg.select(stacked.alias("r")).select("r.*"))
     if not parts:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+        return literal_table(spark, [], RESULT_SCHEMA)
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", (F.col("rows_checked") > 0) & (F.col("rows_failed") == 0))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from areal.functions.tables import literal_table
 from areal.operators.panel import PANEL_LABELS
 
 SUMMARY_PERCENTILES = {"median": 0.5, "p10": 0.1, "p25": 0.25, "p75": 0.75,
@@ -118,7 +119,7 @@ def correlation_matrix(panel: DataFrame, columns: list[str] | None = None) -> Da
     columns = columns or correlation_columns(panel)
     spark = panel.sparkSession
     if len(columns) < 2:
-        return spark.createDataFrame([(c, c, None) for c in columns], "x string, y string, r double")
+        return literal_table(spark, [(c, c, None) for c in columns], "x string, y string, r double")
     cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("name"),
                                F.col(c).cast("double").alias("v"))
                       for i, c in enumerate(columns)])
@@ -135,8 +136,8 @@ def correlation_matrix(panel: DataFrame, columns: list[str] | None = None) -> Da
     upper = moments.select("x", "y", F.when((F.col("sxx") > 0) & (F.col("syy") > 0), r)
                            .alias("r"))
     lower = upper.select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
-    diagonal = spark.createDataFrame([(c, c, None) for c in columns],
-                                     "x string, y string, r double")
+    diagonal = literal_table(spark, [(c, c, None) for c in columns],
+                             "x string, y string, r double")
     return upper.unionByName(lower).unionByName(diagonal)
 
 
@@ -144,7 +145,7 @@ def label_table(panel: DataFrame) -> DataFrame:
     """``(term, label)`` from the panel's column metadata, falling back to the name."""
     rows = [(f.name, (f.metadata or {}).get("label") or PANEL_LABELS.get(f.name, f.name))
             for f in panel.schema.fields]
-    return panel.sparkSession.createDataFrame(rows, "term string, label string")
+    return literal_table(panel.sparkSession, rows, "term string, label string")
 
 
 def target_correlations(panel: DataFrame, target: str = TARGET) -> DataFrame:
@@ -160,7 +161,7 @@ def target_correlations(panel: DataFrame, target: str = TARGET) -> DataFrame:
 def correlation_pairs(panel: DataFrame) -> DataFrame:
     """One triangle of the correlation matrix without nulls."""
     columns = correlation_columns(panel)
-    order = panel.sparkSession.createDataFrame(list(enumerate(columns)), "pos int, name string")
+    order = literal_table(panel.sparkSession, list(enumerate(columns)), "pos int, name string")
     matrix = correlation_matrix(panel, columns)
     return (matrix.join(F.broadcast(order.withColumnsRenamed({"pos": "xi", "name": "x"})), "x")
             .join(F.broadcast(order.withColumnsRenamed({"pos": "yi", "name": "y"})), "y")

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areal.functions.tables import literal_table
 from areal.operators import catalog, checks, maps, panel, profile, spatial
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
@@ -360,7 +361,7 @@ def write_panel(spark: SparkSession, root: str, out_root: str | None = None) ->
     """Write the panel as CSV and labelled Parquet; one row per format and path."""
     out_root = out_root or table_location(spark, root, "panel_output")
     written = panel.write_panel(combined_panel(spark, root), out_root)
-    return spark.createDataFrame(written, "format string, path string")
+    return literal_table(spark, written, "format string, path string")
 
 
 def variable_catalog(spark: SparkSession, root: str) -> DataFrame:
