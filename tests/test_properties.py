@@ -53,3 +53,51 @@ def test_shares_of_group_add_to_one(spark, rows):
             assert all(s is None for s in got)
         else:
             assert math.isclose(sum(got), 1.0, rel_tol=1e-9)
+
+
+def _star(cx, cy, radii, hole=None):
+    """A closed star-shaped ring around (cx, cy); concave when radii vary."""
+    n = len(radii)
+    ring = [{"x": cx + r * math.cos(2 * math.pi * k / n), "y": cy + r * math.sin(2 * math.pi * k / n)}
+            for k, r in enumerate(radii)]
+    ring.append(dict(ring[0]))
+    rings = [ring]
+    if hole:
+        hole_ring = [{"x": cx + hole * math.cos(2 * math.pi * k / 4),
+                      "y": cy + hole * math.sin(2 * math.pi * k / 4)} for k in range(4)]
+        hole_ring.append(dict(hole_ring[0]))
+        rings.append(hole_ring)
+    return [rings]
+
+
+shapes = st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40),
+                            st.lists(st.integers(3, 12), min_size=5, max_size=9),
+                            st.sampled_from([None, 1.0])), min_size=1, max_size=4)
+points = st.lists(st.tuples(st.floats(-5, 50, allow_nan=False), st.floats(-5, 50, allow_nan=False)),
+                  min_size=1, max_size=25)
+
+
+@settings(max_examples=8, deadline=None)
+@given(shapes, points, st.sampled_from([0.7, 3.0, 11.0]))
+def test_join_and_interior_points_on_random_polygons(spark, polys, pts, cell):
+    from areal.functions.geometry import GEOMETRY_TYPE
+    from areal.operators import spatial
+    from brute import contains
+
+    features = [(f"AA-{100 + i}", None, 2019, _star(float(cx), float(cy), [float(r) for r in radii], hole))
+                for i, (cx, cy, radii, hole) in enumerate(polys)]
+    fdf = spark.createDataFrame(features, f"coc_number string, coc_name string, year int, "
+                                          f"geometry {GEOMETRY_TYPE}")
+    pdf = spark.createDataFrame([(f"t{i}", x, y) for i, (x, y) in enumerate(pts)],
+                                "tract_fips string, point_x double, point_y double")
+    got = {}
+    for r in spatial.point_in_polygon_join(pdf, fdf, cell).collect():
+        got.setdefault(r["tract_fips"], set()).add(r["coc_number"])
+    for i, (x, y) in enumerate(pts):
+        expected = {code for code, _, _, geom in features if contains(geom, x, y)} or {None}
+        assert got[f"t{i}"] == expected
+    shapes_df = spark.createDataFrame([(code, 1.0, geom) for code, _, _, geom in features],
+                                      f"geoid string, aland double, geometry {GEOMETRY_TYPE}")
+    by_code = {code: geom for code, _, _, geom in features}
+    for r in spatial.tract_points(shapes_df).collect():
+        assert contains(by_code[r["tract_fips"]], r["point_x"], r["point_y"])
