@@ -58,3 +58,56 @@ def test_population_stream_any_split_and_restart(spark, data_root, tmp_path):
     again = populations.run_populations_stream(spark, source, assignments, sink, cp,
                                                max_files_per_trigger=1)
     assert _rows(again) == _rows(got)
+
+
+def _split_two(src: str, folder, name: str, parts: int = 6) -> tuple[str, list[tuple[str, object]]]:
+    """Write the first half of the parts to a source folder; return the rest to add later."""
+    table = pq.read_table(src)
+    n = table.num_rows
+    order = sorted(range(n), key=lambda i: (i * 7919) % n)
+    table = table.take(order)
+    out = folder / name
+    out.mkdir()
+    step = (n + parts - 1) // parts
+    later = []
+    for k in range(parts):
+        piece = table.slice(k * step, step)
+        path = out / f"part-{k:03d}.parquet"
+        if k < parts // 2:
+            pq.write_table(piece, path)
+        else:
+            later.append((str(path), piece))
+    return str(out), later
+
+
+def test_streams_resume_with_new_files_without_loss_or_double_counting(spark, data_root, tmp_path):
+    root = str(data_root / "odd")
+    cases = [
+        ("laus_county", lambda src, sink, cp: labour.run_unemployment_stream(
+            spark, src, sink, cp, max_files_per_trigger=1), jobs.county_unemployment(spark, root)),
+        ("pit_cells", lambda src, sink, cp: counts.run_counts_stream(
+            spark, src, sink, cp, max_files_per_trigger=1), jobs.pit_counts_long(spark, root)),
+    ]
+    for name, run, expected in cases:
+        source, later = _split_two(f"{root}/{name}.parquet", tmp_path, name)
+        sink, cp = str(tmp_path / f"{name}_sink"), str(tmp_path / f"{name}_cp")
+        first = run(source, sink, cp)
+        assert len(_rows(first)) <= len(_rows(expected))
+        for path, piece in later:
+            pq.write_table(piece, path)
+        resumed = run(source, sink, cp)
+        assert _rows(resumed) == _rows(expected), name
+
+
+def test_population_stream_resumes_with_new_files(spark, data_root, tmp_path):
+    root = str(data_root / "odd")
+    assignments = jobs.point_in_polygon_join(spark, root)
+    source, later = _split_two(f"{root}/acs_estimates.parquet", tmp_path, "acs", parts=4)
+    sink, cp = str(tmp_path / "sink"), str(tmp_path / "cp")
+    populations.run_populations_stream(spark, source, assignments, sink, cp, max_files_per_trigger=1)
+    for path, piece in later:
+        pq.write_table(piece, path)
+    resumed = populations.run_populations_stream(spark, source, assignments, sink, cp,
+                                                 max_files_per_trigger=1)
+    expected = jobs.region_populations(spark, root)
+    assert _rows(resumed) == _rows(expected.select(*resumed.columns))
