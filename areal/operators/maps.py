@@ -138,6 +138,10 @@ def simplify_boundaries(features: DataFrame, keep: float = DEFAULT_SMOOTH) -> Da
     areas = (tagged.join(pinned, ["year", "x", "y"])
              .select("fid", "part", "ring", "i", "x", "y", "junction")
              .groupBy("fid", "part", "ring").applyInPandas(_ranker(), _AREA_SCHEMA))
+    if features.sparkSession.sparkContext.getCheckpointDir():
+        # The ranking feeds both the per-year cut and the keep filter; cut the
+        # lineage once so the pandas step runs once.
+        areas = areas.checkpoint(eager=True)
     ranked = open_verts.join(areas, ["fid", "part", "ring", "i"])
     finite = F.when(~F.isnan("area") & (F.col("area") < float("inf")), F.col("area"))
     cuts = (ranked.groupBy("year")
