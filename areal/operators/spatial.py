@@ -13,7 +13,11 @@ every region:
 
 All three steps are built-in expressions; there is no Python stage and no
 nested-loop join. The cell size defaults to a fraction of the median feature size,
-so typical features cover a few dozen cells.
+so typical features cover a few dozen cells. The feature table (one row per boundary
+feature, deduplicated by a hash of its content) is checkpointed once when the session
+has a checkpoint folder, since all three steps read it. A hot cell or band (a dense
+city) skews only the point side of a join whose other side is small, which adaptive
+execution splits.
 """
 
 from __future__ import annotations
