@@ -76,3 +76,13 @@ def test_discover_inputs(spark, tmp_path):
     assert got == [("national_2014/bnd_fy14.shp", 2014), ("national_2018/bnd.gdb", 2018),
                    ("national_2019/bnd.gdb", 2019),
                    ("states/2011/CA/CA_100.shp", 2011)]
+
+
+def test_command_line_runner_writes_a_job(spark, data_root, tmp_path):
+    from areal.__main__ import available_jobs, main
+    assert {"combined_panel", "stream_count_cells", "region_homeless_rates"} <= set(available_jobs())
+    out = tmp_path / "rates"
+    main(["region_homeless_rates", str(data_root / "sf0.001"), "--out", str(out), "--format", "csv"])
+    back = spark.read.option("header", True).option("nullValue", "NA").csv(str(out))
+    expected = jobs.region_homeless_rates(spark, str(data_root / "sf0.001"))
+    assert back.columns == expected.columns and back.count() == expected.count()
