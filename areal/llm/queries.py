@@ -13,6 +13,7 @@ from areal.llm.kd_shards import kd_shards
 from areal.llm.mixing import count_words, mix_sources
 from areal.llm.preference_ranking import score_quality
 from areal.llm.quality_rules import judge_quality
+from areal.llm.similar_texts import alike_texts
 from areal.llm.token_files import read_token_files, token_folder, write_token_files
 
 SHARDS = 16
@@ -95,3 +96,9 @@ def tokenize_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     """Token files of `docs`, read back; the tokenizer's folder defaults to TOKENIZER_DIR."""
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER}"
     return read_token_files(write_token_files(docs, F.col("doc_id"), F.col("text"), tokenizer, END_ID, token_folder(docs)))
+
+
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of near copies (five-word shingles, similarity 0.8) and its number of links."""
+    docs = _table(spark, root, "documents")
+    return alike_texts(docs, {"doc_id": F.col("doc_id")}, F.col("doc_id"), F.col("text"))

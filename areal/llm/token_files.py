@@ -34,32 +34,56 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across white space.
+    """Encodes texts with a tokenizer that joins no characters across white space or before a stop.
 
-    Each distinct word between ASCII white space is encoded once and then remembered, which
-    gives the ids of the whole text at a fraction of the time.
+    Each distinct word between ASCII white space is encoded once, without its final stop or
+    comma, and then remembered. That gives the ids of the whole text at a fraction of the time.
     """
 
+    #: Stands between new words that are encoded in one go.
+    BREAK = "\x01"
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.folds = self._ids("A") == self._ids("a")
+        self.break_id = self._ids(self.BREAK)
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def encode(self, text: bytes) -> bytes:
+        folded = text.lower() if self.folds else text
+        if not any(x in folded for x in self.special):
+            text = folded
         words = text.split()
-        new = [w for w in set(words) if w not in self.known]
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {}
-                new = list(set(words))
-            for word, ids in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(ids.ids, self.kind).tobytes()
+                new = set(words)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, new: set[bytes]) -> None:
+        stopped = {w for w in new if w[-1:] in b".," and w[-2:-1].isalnum()}
+        plain = list({w[:-1] for w in stopped}.union(new - stopped, (w[-1:] for w in stopped)).difference(self.known))
+        broken = self.BREAK.encode()
+        if plain and len(self.break_id) == 1 and not any(broken in w for w in plain):
+            ids = np.array(self._ids(f" {self.BREAK} ".join(w.decode() for w in plain)), self.kind)
+            breaks, width, content = np.flatnonzero(ids == self.break_id[0]) * self.kind.itemsize, self.kind.itemsize, ids.tobytes()
+            starts, ends = [0, *(breaks + width).tolist()], [*breaks.tolist(), len(content)]
+            self.known.update((w, content[a:b]) for w, a, b in zip(plain, starts, ends, strict=True))
+        else:
+            self.known.update((w, np.array(self._ids(w.decode()), self.kind).tobytes()) for w in plain)
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in stopped)
+
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
