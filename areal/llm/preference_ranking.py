@@ -88,13 +88,16 @@ def score_quality(records: DataFrame, keep: dict[str, Column], text: Column, lab
     the columns of `keep`, score (0 to 1) and predicted (1 from 0.5 on). Null and empty texts are
     scored like a text without any word. Without labels of both kinds every score is 0.5.
     """
-    wrapped = {"kept_columns": F.struct(*[c.alias(name) for name, c in keep.items()]), "label": label.cast("int")}
-    rows = written(text_features(records, wrapped, text), "text-features")
-    names = [F.col(f"f_{name}") for name in FEATURES]
-    rated = rows.where(F.col("label").isin(0, 1)).select("label", F.array(*names).alias("features"), F.xxhash64("kept_columns").alias("tie"))
-    weights = fit_ranking(preference_pairs(rated))
-    raw = sum((w * c for w, c in zip(weights, names, strict=True)), F.lit(0.0))
+    rated = text_features(records.where(label.isin(0, 1)), {"label": label.cast("int")}, text)
+    features = F.array(*[F.col(f"f_{name}") for name in FEATURES])
+    rated = written(rated.select("label", features.alias("features"), F.monotonically_increasing_id().alias("tie")), "rated-features")
+    weights = F.array(*[F.lit(w) for w in fit_ranking(preference_pairs(rated))])
+
+    def raw(features: Column) -> Column:
+        return F.aggregate(F.zip_with(features, weights, lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+
     worse = rated.agg(F.avg(1 - F.col("label")).alias("share")).first().share or 0.0
-    cut = rows.where(F.col("label").isin(0, 1)).agg(F.percentile_approx(raw, F.lit(worse), F.lit(10_000)).alias("cut")).first().cut or 0.0
-    score = 1 / (1 + F.exp(cut - raw))
+    cut = rated.agg(F.percentile_approx(raw(F.col("features")), F.lit(worse), F.lit(10_000)).alias("cut")).first().cut or 0.0
+    rows = text_features(records, {"kept_columns": F.struct(*[c.alias(name) for name, c in keep.items()])}, text)
+    score = 1 / (1 + F.exp(cut - raw(features)))
     return rows.select("kept_columns.*", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

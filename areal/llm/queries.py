@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.llm.decontaminate import find_test_items
 from areal.llm.kd_shards import kd_shards
+from areal.llm.masked_model import score_texts
 from areal.llm.mixing import count_words, mix_sources
 from areal.llm.preference_ranking import score_quality
 from areal.llm.quality_rules import judge_quality
+from areal.llm.repeated_passages import remove_repeats
 from areal.llm.similar_texts import alike_texts
 from areal.llm.token_files import read_token_files, token_folder, write_token_files
 
@@ -102,3 +103,14 @@ def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near copies (five-word shingles, similarity 0.8) and its number of links."""
     docs = _table(spark, root, "documents")
     return alike_texts(docs, {"doc_id": F.col("doc_id")}, F.col("doc_id"), F.col("text"))
+
+
+def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the sentences and lines that an earlier one has, and where they stood."""
+    docs = _table(spark, root, "documents")
+    return remove_repeats(docs, {"doc_id": F.col("doc_id")}, F.col("doc_id"), F.col("text"))
+
+
+def score_fluency(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a network trained on all documents."""
+    return score_texts(_table(spark, root, "documents"), {"doc_id": F.col("doc_id")}, F.col("text"))
