@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round gives a node the lowest label among its neighbours and then that label's own
     label, which halves the distance to go. Labels are stored after each round.
     """
-    both = written(links.where("a <> b").select(F.explode(F.expr("array(struct(a, b), struct(b as a, a as b))")).alias("x")).select("x.a", "x.b").distinct(), "links")
+    once = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = written(once.select(F.explode(F.expr("array(struct(a, b), struct(b as a, a as b))")).alias("x")).select("x.a", "x.b"), "links")
     labels = written(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node"), "labels")
     while True:
         near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))

@@ -163,12 +163,16 @@ def _splittable(met: DataFrame) -> DataFrame | None:
 
 
 def _children(rows: DataFrame) -> DataFrame:
-    """Send the sets of wide nodes on; they sample as many tokens again as all runs did before."""
+    """Send the sets of wide nodes on, each to the children that its node samples.
+
+    An alike pair shares BRANCHES * similarity children on average, which is more than one, so
+    it meets at least as often below as it did in the wide nodes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, tokens = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            below = [sampled(np.frombuffer(t, np.uint32), n & 0xFFFFFFFF, 12.0) for n, t in zip(nodes, tokens, strict=True)]
+            below = [sampled(np.frombuffer(t, np.uint32), n & 0xFFFFFFFF) for n, t in zip(nodes, tokens, strict=True)]
             sets = np.repeat(batch.column(0).to_numpy(), [len(x) for x in below])
             yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(np.concatenate([np.empty(0, np.int64), *below]))], names=["set", "node"])
 
