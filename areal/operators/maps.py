@@ -147,10 +147,15 @@ def simplify_boundaries(features: DataFrame, keep: float = DEFAULT_SMOOTH) -> Da
     cuts = (ranked.groupBy("year")
             .agg(F.percentile_approx(finite, 1.0 - keep, 10000).alias("_cut")))
     by_area = Window.partitionBy("fid", "part", "ring").orderBy(F.desc("area"), "i")
-    kept = (ranked.join(cuts, "year")
-            .withColumn("_rank", F.row_number().over(by_area))
-            .filter((F.col("area") >= F.coalesce(F.col("_cut"), F.lit(0.0)))
-                    | (F.col("_rank") <= MIN_RING_VERTICES)))
+    # One row per year, so the cuts are always small enough to broadcast.
+    judged = (ranked.join(F.broadcast(cuts), "year")
+              .withColumn("_rank", F.row_number().over(by_area))
+              .withColumn("_keep", (F.col("area") >= F.coalesce(F.col("_cut"), F.lit(0.0)))
+                          | (F.col("_rank") <= MIN_RING_VERTICES)))
+    # A vertex that one ring keeps stays in every ring that has it, so that both sides
+    # of a border keep the same line, also round small rings.
+    anywhere = judged.groupBy("year", "x", "y").agg(F.max("_keep").alias("_anywhere"))
+    kept = judged.join(anywhere, ["year", "x", "y"]).filter("_anywhere")
     ring_pts = (kept.groupBy("fid", "part", "ring")
                 .agg(F.array_sort(F.collect_list(F.struct("i", "x", "y"))).alias("_v"))
                 .select("fid", "part", "ring", F.transform("_v", lambda v: F.struct(

@@ -97,6 +97,7 @@ def write_panel(panel: DataFrame, out_root: str) -> list[tuple[str, str]]:
     out = out_root.rstrip("/")
     csv_path, parquet_path = f"{out}/panel.csv", f"{out}/panel.parquet"
     (panel.write.mode("overwrite").option("header", True).option("nullValue", "NA")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(csv_path))
     panel.write.mode("overwrite").parquet(parquet_path)
     return [("csv", csv_path), ("parquet", parquet_path)]

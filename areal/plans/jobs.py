@@ -17,6 +17,7 @@ from areal.functions.tables import literal_table
 from areal.operators import catalog, checks, maps, panel, profile, spatial
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
+from areal.operators import rollup
 from areal.plans.materialize import shared_table, table_location, write_table
 from areal.session import ensure_checkpoint_dir
 from areal.sources import boundaries as bnd
@@ -24,7 +25,6 @@ from areal.sources import counts as pit
 from areal.sources import fair_rent as fmr
 from areal.sources import labour
 from areal.sources import rent_index as rent
-from areal.sources import sinks
 from areal.sources import survey
 from areal.sources.tables import read_table
 
@@ -369,13 +369,6 @@ def variable_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog.variable_catalog(combined_panel(spark, root))
 
 
-def export_stata_parts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """One labelled Stata file per panel year; returns the manifest of files."""
-    out_root = out_root or table_location(spark, root, "panel_stata")
-    return write_table(spark, sinks.export_stata_parts(combined_panel(spark, root), out_root),
-                       root, "panel_stata_manifest")
-
-
 def summary_stats(spark: SparkSession, root: str) -> DataFrame:
     """Formatted exact summary statistics of every panel measure."""
     return profile.summary_stats(combined_panel(spark, root))
@@ -440,7 +433,7 @@ def check_tract_crosswalk(spark: SparkSession, root: str) -> DataFrame:
         checks.distinct("tract_fips", "coc_number", "year"),
         checks.between(*pct, lo=0, hi=1, na_pass=True),
         checks.sums_to_1(*pct, by=["coc_number", "year"], where=assigned),
-    ], "build_tract_crosswalk")
+    ])
 
 
 def check_county_crosswalk(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +446,7 @@ def check_county_crosswalk(spark: SparkSession, root: str) -> DataFrame:
         checks.distinct("county_fips", "coc_number", "year"),
         checks.between(*pct, lo=0, hi=1, na_pass=True),
         checks.sums_to_1(*pct[:2], by=["coc_number", "year"]),
-    ], "build_county_crosswalk")
+    ])
 
 
 def _region_checks(name: str, table: DataFrame, rates: tuple[str, ...] = (),
@@ -520,3 +513,33 @@ def check_rent_index(spark: SparkSession, root: str) -> DataFrame:
         ], "region_rent_index"),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Choice of measures and periods ---------------------------------------------------------
+
+def survey_variables(spark: SparkSession, root: str, geography: str = "county",
+                     years: list[int] | None = None,
+                     variables: dict[str, str] | None = None) -> DataFrame:
+    """Named survey variables of one geography as a wide table, one row per area and year."""
+    return rollup.survey_variables(_t(spark, root, "acs_estimates"), geography,
+                                   variables or rollup.HOUSEHOLDS_AND_INCOMES, years)
+
+
+def region_unemployment_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Unemployment per region and year for every month and the annual mean (``M13``)."""
+    return rollup.region_unemployment_by_period(
+        build_county_crosswalk(spark, root), ingest_labour_series(spark, root))
+
+
+def region_survey_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Every tract and county survey variable rolled up to regions."""
+    values = _t(spark, root, "acs_estimates")
+    tracts = build_tract_crosswalk(spark, root).filter(F.col("coc_number").isNotNull())
+    by_tract = rollup.roll_up(
+        tracts, rollup.survey_measures(values, "tract"), "tract_fips",
+        F.col("pct_coc_pop_from_tract"), F.lit(1.0))
+    by_county = rollup.roll_up(
+        build_county_crosswalk(spark, root), rollup.survey_measures(values, "county"),
+        "county_fips", F.col("pct_coc_pop_from_county"), F.col("pct_county_pop_in_coc"))
+    return (by_tract.select(F.lit("tract").alias("geography"), "*")
+            .unionByName(by_county.select(F.lit("county").alias("geography"), "*")))

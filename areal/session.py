@@ -54,12 +54,14 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """Location of a written table.
 
     Under ``areal.output.dir`` when set, else under the shared checkpoint folder,
-    else under the session's warehouse folder.
+    else, on a single machine, under the session's warehouse folder.
     """
     root = spark.conf.get("areal.output.dir", None)
     if not root:
         try:
             root = checkpoint_dir(spark) + "/tables"
         except RuntimeError:
+            if not spark.sparkContext.master.startswith("local"):
+                raise
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/areal"
     return f"{root.rstrip('/')}/{name}"

@@ -9,7 +9,7 @@ files that arrived meanwhile are processed once.
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,9 +26,10 @@ def table_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source.endswith(".parquet") and "*" not in source and not _is_folder(spark, source):
-        # A single file: stream it through a glob that matches only that file.
-        reader = reader.option("basePath", os.path.dirname(source))
-        source = source + "*"
+        # Streams read folders: take the file's folder and of it only this name.
+        folder, _, name = source.rpartition("/")
+        reader = reader.option("pathGlobFilter", re.sub(r"([\\*?\[\]{}])", r"\\\1", name))
+        source = folder
     return reader.parquet(source)
 
 

@@ -100,17 +100,17 @@ def test_crosswalk_check_counts_match_pandas(spark, root):
     rows = {(r["check"], r["column"]): r for r in jobs.check_tract_crosswalk(spark, root).collect()}
     assert len(rows) == 12 + 5 + 1 + 2 + 2
     for col in xw.columns:
-        r = rows[("build_tract_crosswalk:not_null", col)]
+        r = rows[("not_null", col)]
         assert r["rows_checked"] == len(assigned)
         assert r["rows_failed"] == int(assigned[col].isna().sum())
         assert r["passed"] == (len(assigned) > 0 and r["rows_failed"] == 0)
-    r = rows[("build_tract_crosswalk:distinct", "tract_fips,coc_number,year")]
+    r = rows[("distinct", "tract_fips,coc_number,year")]
     dup = xw.groupby(["tract_fips", "coc_number", "year"], dropna=False).size()
     assert r["rows_checked"] == len(xw) and r["rows_failed"] == int(dup[dup > 1].sum())
     sums = assigned.groupby(["coc_number", "year"])["pct_coc_pop_from_tract"].agg(
         lambda s: None if s.isna().any() else s.sum())
     bad = sum(1 for v in sums if v is None or pd.isna(v) or not 0.99999 <= v <= 1.00001)
-    r = rows[("build_tract_crosswalk:sums_to_1", "pct_coc_pop_from_tract")]
+    r = rows[("sums_to_1", "pct_coc_pop_from_tract")]
     assert r["rows_checked"] == len(sums) and r["rows_failed"] == bad
 
 

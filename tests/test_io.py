@@ -1,15 +1,12 @@
-"""Text readers, value checks, the variable catalogue and per-year exports."""
+"""Text readers, value checks, and the variable catalogue."""
 
 from __future__ import annotations
 
-import pandas as pd
-
 from areal.operators import checks
 from areal.operators.catalog import variable_catalog
 from areal.plans import jobs
 from areal.sources.files import scan_csv, scan_labour_tsv
 from areal.sources.labour import ingest_labour_series
-from areal.sources.sinks import export_stata_parts
 
 
 def test_scan_csv_keeps_leading_zeros_and_reads_missing(spark, tmp_path):
@@ -47,18 +44,13 @@ def test_check_values(spark):
     assert (row["rows_checked"], row["rows_failed"], row["passed"]) == (3, 1, False)
 
 
-def test_catalog_and_stata_export(spark, data_root, tmp_path):
+def test_catalog(spark, data_root):
     panel = jobs.combined_panel(spark, str(data_root / "odd"))
     cat = {r["variable"]: r for r in variable_catalog(panel, ["coc_name"]).collect()}
     assert len(cat) == 40 and "coc_name" not in cat
     pdf = panel.toPandas()
     assert cat["avg_fmr2"]["n_present"] == int(pdf["avg_fmr2"].notna().sum())
     assert cat["avg_fmr2"]["job"] == "region_fair_rent" and cat["avg_fmr2"]["position"] == 16
-    manifest = export_stata_parts(panel, str(tmp_path / "dta")).collect()
-    assert sum(r["rows"] for r in manifest) == len(pdf)
-    one = next(r for r in manifest if r["year"] is not None)
-    back = pd.read_stata(one["path"])
-    assert list(back.columns) == panel.columns and len(back) == one["rows"]
 
 
 def test_discover_inputs(spark, tmp_path):

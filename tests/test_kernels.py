@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from areal.functions import kernels as K
 from areal.operators import indicators as ind
 
@@ -40,119 +39,89 @@ def test_share_of_group(spark):
     assert [r["s"] for r in got] == [0.25, 0.75, None, None]
 
 
-def test_renter_share_known_answer(spark):
-    xw = spark.createDataFrame(
-        [("c1", "R1", 2019, 1.0), ("c2", "R2", 2019, 0.5), ("c3", "R2", 2019, 0.5)],
-        "county_fips string, coc_number string, year int, pct_coc_pop_from_county double")
-    shares = spark.createDataFrame(
-        [("c1", 2019, 0.5), ("c2", 2019, 0.75), ("c3", 2019, 0.25), ("c4", 2019, 0.9),
-         ("c5", 2019, 0.1)], "county_fips string, year int, share_renters double")
-    got = sorted(ind.region_renter_share(xw, shares).collect())
-    assert approx(got) == [("R1", 2019, 0.5), ("R2", 2019, 0.5)]
-
-
-def test_rent_burden_known_answer(spark):
-    xw = spark.createDataFrame([
-        ("t1", "A", 2019, 1.0),
-        ("t2", "B", 2019, 0.75), ("t3", "B", 2019, 0.25),
-        ("t4", "C", 2019, 0.25), ("t5", "C", 2019, 0.5), ("t6", "C", 2019, 0.25)],
-        "tract_fips string, coc_number string, year int, pct_coc_pop_from_tract double")
-    burden = spark.createDataFrame([
-        ("t1", 2019, 30.0, 15.0, 100.0, 0.3), ("t2", 2019, 20.0, 10.0, 60.0, 0.4),
-        ("t3", 2019, 15.0, 7.0, 40.0, 0.2), ("t4", 2019, 30.0, 15.0, 100.0, 0.3),
-        ("t5", 2019, 20.0, 10.0, 75.0, 0.3), ("t6", 2019, 40.0, 20.0, 125.0, 0.4)],
+def plain_mean(values, weights):
+    """Weighted mean over present values, in plain Python."""
+    pairs = [(x, w) for x, w in zip(values, weights) if x is not None]
+    total = sum(w for _, w in pairs)
+    return sum(x * w for x, w in pairs) / total if total else None
+
+
+def one_region(spark, area, parts, columns):
+    """Crosswalk of a single made-up region; ``parts`` has a tuple of weights per area."""
+    rows = [(f"{area[0]}{i}", "ZZ-900", 2015, *w) for i, w in enumerate(parts)]
+    return spark.createDataFrame(
+        rows, f"{area} string, coc_number string, year int, " + ", ".join(f"{c} double" for c in columns))
+
+
+def test_renter_share_leaves_out_counties_without_a_share(spark):
+    shares, weights = [0.31, None, 0.64], [0.2, 0.7, 0.1]
+    xw = one_region(spark, "county_fips", [(w,) for w in weights], ["pct_coc_pop_from_county"])
+    table = spark.createDataFrame([(f"c{i}", 2015, x) for i, x in enumerate(shares)],
+                                  "county_fips string, year int, share_renters double")
+    assert approx(ind.region_renter_share(xw, table).collect()) == [
+        ("ZZ-900", 2015, round(plain_mean(shares, weights), 6))]
+
+
+def test_rent_burden_pools_counts_and_averages_medians(spark):
+    # Pooled: (7 + 9) / (50 + 14) and (3 + 1) / 64. A mean of the tracts' rates would differ.
+    xw = one_region(spark, "tract_fips", [(0.9,), (0.1,)], ["pct_coc_pop_from_tract"])
+    burden = spark.createDataFrame(
+        [("t0", 2015, 7.0, 3.0, 50.0, None), ("t1", 2015, 9.0, 1.0, 14.0, 0.41)],
         "tract_fips string, year int, count_30_plus double, count_50_plus double, "
         "total_computed double, median_rent_burden double")
-    got = sorted(ind.region_rent_burden(xw, burden).collect())
-    assert approx(got) == [("A", 2019, 0.3, 0.15, 0.3), ("B", 2019, 0.35, 0.17, 0.35),
-                           ("C", 2019, 0.3, 0.15, 0.325)]
-
-
-def test_vacancy_known_answer(spark):
-    xw = spark.createDataFrame([
-        ("t1", "A", 2019), ("t2", "B", 2019), ("t3", "B", 2019), ("t4", "C", 2019), ("t5", "C", 2019)],
-        "tract_fips string, coc_number string, year int")
-    housing = spark.createDataFrame([
-        ("t1", 2019, 10000.0, 1000.0, 3800.0, 100.0, 100.0),
-        ("t2", 2019, 4000.0, 50.0, 2100.0, 10.0, 5.0),
-        ("t3", 2019, 1000.0, 25.0, 1800.0, 40.0, 45.0),
-        ("t4", 2019, 2000.0, 30.0, 980.0, 10.0, 10.0),
-        ("t5", 2019, None, None, None, None, None)],
+    assert approx(ind.region_rent_burden(xw, burden).collect()) == [("ZZ-900", 2015, 0.25, 0.0625, 0.41)]
+
+
+def test_vacancy_counts_nulls_as_nothing(spark):
+    # Rental: 6 for rent over 40 + 6 + 4 units; the tract without rental data adds only housing.
+    xw = spark.createDataFrame(
+        [("t0", "ZZ-900", 2015), ("t1", "ZZ-900", 2015)], "tract_fips string, coc_number string, year int")
+    housing = spark.createDataFrame(
+        [("t0", 2015, 80.0, 12.0, 40.0, 6.0, 4.0), ("t1", 2015, 20.0, 3.0, None, None, None)],
         "fips string, year int, total_housing_units double, vacant_housing_units double, "
         "occupied_rental_units double, for_rent double, rented_not_occupied double")
-    got = sorted(ind.region_vacancy(xw, housing).collect())
-    assert approx(got) == [("A", 2019, 0.1, 0.025), ("B", 2019, 0.015, 0.0125),
-                           ("C", 2019, 0.015, 0.01)]
-
-
-def test_evictions_known_answer(spark):
-    xw = spark.createDataFrame([
-        ("c1", "A", 2016, 1000.0, 0.5, 1.0), ("c2", "A", 2016, 1000.0, 0.27, 0.9),
-        ("c3", "A", 2016, 1000.0, 0.23, 1.0),
-        ("c2", "B", 2016, 1000.0, 0.27, 0.9), ("c4", "B", 2016, 1000.0, 0.13, 1.0),
-        ("c5", "B", 2016, 1000.0, 0.6, 0.75),
-        ("c5", "C", 2016, 1000.0, 1.0, 0.25)],
-        "county_fips string, coc_number string, year int, coc_renting_hh double, "
-        "pct_coc_renting_hh_from_county double, pct_county_renting_hh_in_coc double")
-    ev = spark.createDataFrame([
-        ("c1", 2016, 12.0, 24.0), ("c2", 2016, 20.0, 40.0), ("c3", 2016, 20.0, 40.0),
-        ("c4", 2016, 12.0, 24.0), ("c5", 2016, None, None)],
-        "county_fips string, year int, evictions double, eviction_filings double")
-    got = {r["coc_number"]: r for r in ind.region_evictions(xw, ev).collect()}
-    assert approx([tuple(got["A"])[2:]]) == [(0.0, 100.0, 50.0, 0.1, 0.05)]
-    assert approx([tuple(got["B"])[2:]]) == [(0.6, 60.0, 30.0, 0.15, 0.075)]
-    # A region without any eviction data has zero counts and null rates.
-    assert tuple(got["C"])[2:] == (1.0, 0.0, 0.0, None, None)
-
-
-def test_rent_index_two_hops_known_answer(spark):
-    links = spark.createDataFrame([
-        ("z1", "t1", 2019, 1.0), ("z1", "t2", 2019, 0.5), ("z2", "t2", 2019, 0.5),
-        ("z2", "t3", 2019, 0.5), ("z9", "t3", 2019, 0.5), ("z9", "t4", 2019, 1.0)],
+    assert approx(ind.region_vacancy(xw, housing).collect()) == [("ZZ-900", 2015, 0.15, 0.12)]
+
+
+def test_eviction_rates_leave_out_renters_without_data(spark):
+    # County c1 has no data: a quarter of the region's 800 renting households goes uncounted.
+    xw = one_region(spark, "county_fips", [(800.0, 0.75, 0.5), (800.0, 0.25, 1.0)],
+                    ["coc_renting_hh", "pct_coc_renting_hh_from_county", "pct_county_renting_hh_in_coc"])
+    ev = spark.createDataFrame([("c0", 2015, 18.0, 60.0), ("c1", 2015, None, None)],
+                               "county_fips string, year int, evictions double, eviction_filings double")
+    got = tuple(ind.region_evictions(xw, ev).first())[2:]
+    assert approx([got]) == [(0.25, 30.0, 9.0, 0.05, 0.015)]
+
+
+def test_rent_index_carries_missing_shares_over_both_hops(spark):
+    links = spark.createDataFrame(
+        [("priced", "t0", 2015, 0.8), ("unpriced", "t0", 2015, 0.2), ("unpriced", "t1", 2015, 1.0)],
         "zip string, tract_fips string, year int, res_ratio double")
-    rents = spark.createDataFrame([("z1", 2019, 1000.0), ("z2", 2019, 2000.0)],
-                                  "zip string, year int, annual_mean_rent double")
-    tract = {r["tract_fips"]: (r["tract_annual_mean_rent"], r["tract_share_na_rent"])
-             for r in ind.tract_rent_index(links, rents).collect()}
-    assert tract == {"t1": (1000.0, 0.0), "t2": (1500.0, 0.0), "t3": (2000.0, 0.5),
-                     "t4": (None, 1.0)}
-    tract_rent = spark.createDataFrame([
-        (2019, "a1", 1000.0, 0.0), (2019, "a2", 1500.0, 0.0), (2019, "b1", 2000.0, 0.5),
-        (2019, "b2", None, 1.0), (2019, "c1", None, 1.0), (2019, "c2", None, 1.0)],
-        "year int, tract_fips string, tract_annual_mean_rent double, tract_share_na_rent double")
-    xw = spark.createDataFrame([
-        ("a1", "A", 2019, 0.5), ("a2", "A", 2019, 0.5), ("b1", "B", 2019, 0.5),
-        ("b2", "B", 2019, 0.5), ("c1", "C", 2019, 0.5), ("c2", "C", 2019, 0.5),
-        ("d1", "D", 2019, 1.0)],
-        "tract_fips string, coc_number string, year int, pct_coc_pop_from_tract double")
-    region = {r["coc_number"]: (r["coc_rent_zillow"], r["coc_share_na_rent_zillow"])
-              for r in ind.region_rent_index(xw, tract_rent).collect()}
-    # A tract absent from the ZIP links adds nothing to the missing share.
-    assert region == {"A": (1250.0, 0.0), "B": (2000.0, 0.75), "C": (None, 1.0), "D": (None, 0.0)}
-
-
-@pytest.mark.parametrize("equal_totals", [True, False])
-def test_program_use_known_answer(spark, equal_totals):
-    cols = ["total_hh_snap", "hh_with_snap", "total_hh_pub_assist", "hh_with_pub_assist",
-            "total_hh_snap_or_pub_assist", "hh_with_snap_or_pub_assist", "total_hh_ssi",
-            "hh_with_ssi", "total_male_19_64", "male_19_64_with_medicaid",
-            "total_female_19_64", "female_19_64_with_medicaid"]
-    base = [("t1", 500, 20, 15, 35, 25, 600, 150, 550, 125), ("t2", 400, 15, 20, 35, 20, 300, 100, 350, 75),
-            ("t3", 100, 10, 5, 15, 5, 100, 50, 100, 10)]
-    rows = []
-    for t, hh, snap, pa, either, ssi, m, mm, f, fm in base:
-        other = hh if equal_totals else hh * 2
-        rows.append((t, 2019, float(hh), float(snap), float(other), float(pa), float(hh),
-                     float(either), float(other), float(ssi), float(m), float(mm), float(f),
-                     float(fm)))
-    program = spark.createDataFrame(rows, "fips string, year int, " + ", ".join(f"{c} double" for c in cols))
-    xw = spark.createDataFrame([(t, "A", 2019) for t, *_ in base],
+    rents = spark.createDataFrame([("priced", 2015, 730.0)], "zip string, year int, annual_mean_rent double")
+    tracts = ind.tract_rent_index(links, rents)
+    got = {r["tract_fips"]: (r["tract_annual_mean_rent"], round(r["tract_share_na_rent"], 6)) for r in tracts.collect()}
+    assert got == {"t0": (730.0, 0.2), "t1": (None, 1.0)}
+    xw = one_region(spark, "tract_fips", [(0.6,), (0.4,)], ["pct_coc_pop_from_tract"])
+    row = ind.region_rent_index(xw, tracts).first()
+    # 0.6 * 0.2 of the people in t0 and all of those in t1 have no rent.
+    assert (row["coc_rent_zillow"], round(row["coc_share_na_rent_zillow"], 6)) == (730.0, 0.52)
+
+
+def test_program_shares_pool_each_programme_over_its_own_total(spark):
+    # Made-up tracts: each programme's count is a tenth, a fifth, ... of its own total.
+    totals = ["total_hh_snap", "total_hh_pub_assist", "total_hh_snap_or_pub_assist", "total_hh_ssi",
+              "total_male_19_64", "total_female_19_64"]
+    users = ["hh_with_snap", "hh_with_pub_assist", "hh_with_snap_or_pub_assist", "hh_with_ssi",
+             "male_19_64_with_medicaid", "female_19_64_with_medicaid"]
+    shares = [0.1, 0.2, 0.25, 0.5, 0.05, 0.15]
+    rows = [(f"t{i}", 2015, *[n * (k + 1.0) for k in range(6)], *[n * (k + 1.0) * s for k, s in enumerate(shares)])
+            for i, n in enumerate((100.0, 340.0))]
+    program = spark.createDataFrame(rows, "fips string, year int, " + ", ".join(f"{c} double" for c in totals + users))
+    xw = spark.createDataFrame([("t0", "ZZ-900", 2015), ("t1", "ZZ-900", 2015)],
                                "tract_fips string, coc_number string, year int")
-    got = approx(ind.region_program_use(xw, program).collect(), 6)[0]
-    if equal_totals:
-        assert got == ("A", 2019, 0.045, 0.04, 0.085, 0.05, 0.255)
-    else:
-        assert got == ("A", 2019, 0.045, 0.02, 0.085, 0.025, 0.255)
+    medicaid = (5 * 0.05 + 6 * 0.15) / 11
+    assert approx(ind.region_program_use(xw, program).collect()) == [
+        ("ZZ-900", 2015, 0.1, 0.2, 0.25, 0.5, round(medicaid, 6))]
 
 
 def test_income_rounds_half_to_even(spark):
