@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ BRANCHES = 1.5
 BLOCK = 600
 #: A node whose sets agree in this share of tokens on average can't be split by sampling.
 DENSE = 0.4
+#: Tokens in which that agreement is measured, over all sets of the node.
+PLACES = 4
 DEPTH = 6
 #: Sets whose tokens agree less than this are not compared exactly. At a similarity of 0.8,
 #: 64 tokens agree so little once in 2,000 pairs.
@@ -155,10 +158,10 @@ def _splittable(met: DataFrame) -> DataFrame | None:
     large = met.where(F.col("size") > BLOCK)
     if large.isEmpty():
         return None
-    places = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.substring("tokens", 4 * k + 1, 4).alias("token")) for k in range(0, TOKENS, 8)]))
-    equal = large.select("node", "size", places.alias("x")).groupBy("node", "size", "x").count()
+    places = range(0, TOKENS, TOKENS // PLACES)
+    equal = reduce(DataFrame.union, [large.groupBy("node", "size", F.substring("tokens", 4 * k + 1, 4)).count() for k in places])
     agree = equal.groupBy("node", "size").agg(F.sum(F.col("count") * F.col("count")).alias("pairs"))
-    wide = written(agree.where(F.col("pairs") < DENSE * 8 * F.col("size") * F.col("size")).select("node"), "wide-nodes")
+    wide = written(agree.where(F.col("pairs") < DENSE * PLACES * F.col("size") * F.col("size")).select("node"), "wide-nodes")
     return None if wide.isEmpty() else wide
 
 
