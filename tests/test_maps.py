@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import pytest
@@ -88,3 +89,18 @@ def test_choropleth_scale(spark, data_root):
     for r in rows:
         lon_lat = [p for ring in rings_of(r["geometry"]) for p in ring]
         assert all(-180 <= p["x"] <= 180 and -90 <= p["y"] <= 90 for p in lon_lat)
+
+
+def test_enclave_border_stays_aligned(spark):
+    """A small made-up region inside another keeps the same vertices as the hole round it."""
+    from areal.operators.maps import simplify_boundaries
+    ring = lambda r, n: [(r * math.cos(2 * math.pi * k / n), r * (1 + 0.1 * (k % 3)) * math.sin(2 * math.pi * k / n))
+                         for k in [*range(n), 0]]
+    hole, outer = ring(1.0, 12), ring(9.0, 90)
+    rows = [("AA-100", "outer", 2015, [[outer, hole[::-1]]]), ("AA-200", "inner", 2015, [[hole[5:-1] + hole[:6]]])]
+    schema = ("coc_number string, coc_name string, year int, "
+              "geometry array<array<array<struct<x:double,y:double>>>>")
+    for keep in (0.005, 0.05):
+        got = {r["coc_number"]: r["geometry"][0] for r in simplify_boundaries(spark.createDataFrame(rows, schema), keep).collect()}
+        inside, around = ({(p["x"], p["y"]) for p in x} for x in (got["AA-200"][0], got["AA-100"][1]))
+        assert inside == around and len(inside) >= 3

@@ -159,3 +159,12 @@ def test_one_pass_measures_equal_single_indicators(spark, root):
         for job in single_jobs:
             single = job(spark, root)
             assert rows(merged, single.columns) == rows(single, single.columns), job.__name__
+
+
+def test_written_csv_keeps_outer_spaces(spark, tmp_path):
+    from areal.operators.panel import write_panel
+    rows = [("AA-100", " made-up name  "), ("AA-200", None)]
+    out = dict(write_panel(spark.createDataFrame(rows, "coc_number string, coc_name string"), str(tmp_path)))
+    back = (spark.read.option("header", True).option("nullValue", "NA").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(out["csv"]))
+    assert sorted(map(tuple, back.collect())) == rows
