@@ -9,10 +9,13 @@ little-endian, in 16 bits if the vocabulary allows, else in 32.
 
 from __future__ import annotations
 
+import string
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 from uuid import uuid4
 
 import numpy as np
@@ -34,55 +37,72 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
 #: Words whose ids a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that joins no characters across white space or before a stop.
+class Letters(dict):
+    """How a tokenizer's model sees each letter: a table for `str.translate`.
 
-    Each distinct word between ASCII white space is encoded once, without its final stop or
-    comma, and then remembered. That gives the ids of the whole text at a fraction of the time.
+    A letter that does not simply join its neighbours stands as a space.
     """
 
-    #: Stands between new words that are encoded in one go.
-    BREAK = "\x01"
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        word = f"a{chr(code)}a"
+        pieces = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word)) if self.normalizer and self.splitter else []
+        piece = pieces[0][0] if len(pieces) == 1 else ""
+        self[code] = piece[1:-1] if piece[:1] == piece[-1:] == "a" and len(piece) > 2 else " "
+        return self[code]
+
+
+class WordIds(dict):
+    """The bytes of each word's ids, worked out when a word is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, Letters(tokenizer)
+        self.code = "H" if tokenizer.get_vocab_size() <= 2**16 else "I"
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        piece = text.translate(self.letters) if text.isalpha() and is_normalized("NFC", text) else " "
+        core = text.rstrip(string.punctuation)
+        if " " not in piece:
+            ids = array(self.code, [t.id for t in self.model.tokenize(piece)]).tobytes()
+        elif core != text and core[-1:].isalnum() and not any(x in text for x in self.special):
+            ids = self[core.encode()] + self[text[len(core) :].encode()]
+        else:
+            ids = array(self.code, self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+class WordEncoder:
+    """Encodes texts with a tokenizer that joins no characters across white space or before final punctuation.
+
+    Each distinct word between ASCII white space is encoded once, apart from the punctuation
+    that ends it, and then remembered. That gives the ids of the whole text at a fraction of
+    the time.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.folds = self._ids("A") == self._ids("a")
-        self.break_id = self._ids(self.BREAK)
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self.known = WordIds(self.tokenizer)
+        self.kind = np.dtype(self.known.code)
+        self.special = [x.encode() for x in self.known.special]
+        self.folds = self.known[b"A"] == self.known[b"a"]
 
     def encode(self, text: bytes) -> bytes:
         folded = text.lower() if self.folds else text
         if not any(x in folded for x in self.special):
             text = folded
-        words = text.split()
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = {}
-                new = set(words)
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, new: set[bytes]) -> None:
-        stopped = {w for w in new if w[-1:] in b".," and w[-2:-1].isalnum()}
-        plain = list({w[:-1] for w in stopped}.union(new - stopped, (w[-1:] for w in stopped)).difference(self.known))
-        broken = self.BREAK.encode()
-        if plain and len(self.break_id) == 1 and not any(broken in w for w in plain):
-            ids = np.array(self._ids(f" {self.BREAK} ".join(w.decode() for w in plain)), self.kind)
-            breaks, width, content = np.flatnonzero(ids == self.break_id[0]) * self.kind.itemsize, self.kind.itemsize, ids.tobytes()
-            starts, ends = [0, *(breaks + width).tolist()], [*breaks.tolist(), len(content)]
-            self.known.update((w, content[a:b]) for w, a, b in zip(plain, starts, ends, strict=True))
-        else:
-            self.known.update((w, np.array(self._ids(w.decode()), self.kind).tobytes()) for w in plain)
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in stopped)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
