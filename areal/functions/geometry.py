@@ -138,7 +138,8 @@ def to_lonlat(geometry: Column | str) -> Column:
                                       F.lit(-1.0)), F.lit(1.0))))
         lon = F.radians(F.lit(LAEA_LON0_DEG)) + F.atan2(
             x * sin_c, rho * cos0 * cos_c - y * sin0 * sin_c)
-        return F.degrees(lon), F.degrees(lat)
+        lon = F.degrees(lon)
+        return F.when(lon < -180, lon + 360).otherwise(lon), F.degrees(lat)
     return _map_vertices(geometry, inverse)
 
 

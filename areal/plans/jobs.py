@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.functions.tables import literal_table
-from areal.operators import catalog, checks, maps, panel, profile, spatial
+from areal.operators import boundary_changes, catalog, checks, coverage, factors
+from areal.operators import known_values, maps, panel, profile, rollup, spatial
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
-from areal.operators import rollup
 from areal.plans.materialize import shared_table, table_location, write_table
 from areal.session import ensure_checkpoint_dir
 from areal.sources import boundaries as bnd
@@ -341,20 +341,30 @@ def region_evictions(spark: SparkSession, root: str) -> DataFrame:
 
 # Panel ------------------------------------------------------------------------------
 
+def panel_with_labour(spark: SparkSession, root: str, labour_lines: DataFrame) -> DataFrame:
+    """The labelled 41-column region-by-year panel, with unemployment from ``labour_lines``."""
+    unemployment = labour.county_unemployment(labour.ingest_labour_series(labour_lines))
+    indicators = [
+        ind.tract_region_measures(build_tract_crosswalk(spark, root), tract_survey(spark, root),
+                                  tract_rent_index(spark, root)),
+        ind.county_region_measures(build_county_crosswalk(spark, root),
+                                   county_survey(spark, root), unemployment,
+                                   scan_evictions(spark, root)),
+        region_fair_rent(spark, root),
+    ]
+    return panel.combined_panel(region_list(spark, root), region_categories(spark, root),
+                                region_homeless_rates(spark, root), indicators)
+
+
 def combined_panel(spark: SparkSession, root: str) -> DataFrame:
     """The labelled 41-column region-by-year panel, written once and read back."""
-    def build() -> DataFrame:
-        indicators = [
-            ind.tract_region_measures(build_tract_crosswalk(spark, root), tract_survey(spark, root),
-                                      tract_rent_index(spark, root)),
-            ind.county_region_measures(build_county_crosswalk(spark, root),
-                                       county_survey(spark, root), county_unemployment(spark, root),
-                                       scan_evictions(spark, root)),
-            region_fair_rent(spark, root),
-        ]
-        return panel.combined_panel(region_list(spark, root), region_categories(spark, root),
-                                    region_homeless_rates(spark, root), indicators)
-    return shared_table(spark, root, "combined_panel", build)
+    return shared_table(spark, root, "combined_panel", lambda: panel_with_labour(
+        spark, root, _t(spark, root, "laus_county")))
+
+
+def homelessness_factors(spark: SparkSession, root: str) -> DataFrame:
+    """How rents, vacancy, unemployment and poverty go with homelessness, net of year effects."""
+    return factors.year_effects_regression(combined_panel(spark, root))
 
 
 def write_panel(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -543,3 +553,46 @@ def region_survey_rollup(spark: SparkSession, root: str) -> DataFrame:
         "county_fips", F.col("pct_coc_pop_from_county"), F.col("pct_county_pop_in_coc"))
     return (by_tract.select(F.lit("tract").alias("geography"), "*")
             .unionByName(by_county.select(F.lit("county").alias("geography"), "*")))
+
+
+# Boundaries over time and coverage ------------------------------------------------------
+
+def region_boundary_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Tracts and people that passed between regions from each boundary year to the next."""
+    total = F.col("variable") == xw.TRACT_POPULATION_VARIABLES["tract_pop"]
+    people = rollup.survey_measures(_t(spark, root, "acs_estimates").filter(total), "tract")
+    return boundary_changes.region_boundary_changes(point_in_polygon_join(spark, root), people)
+
+
+def harmonized_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every year's counts and rates restated on the latest region boundaries."""
+    year = region_list(spark, root).agg(F.max("year")).first()[0]
+    latest = point_in_polygon_join(spark, root).filter(
+        (F.col("year") == year) & F.col("coc_number").isNotNull())
+    return boundary_changes.harmonized_counts(build_tract_crosswalk(spark, root), latest,
+                                              pit_counts_long(spark, root))
+
+
+def region_source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each region's people that every source covers."""
+    rents = fmr.county_fair_rent(fair_rent_normalize(spark, root),
+                                 split_county_fair_rent(spark, root))
+    income = survey_variables(spark, root, variables={"value": "S1901_C01_012"})
+    county_sources = {
+        "fair_rent": rents.select(F.col("fips5").alias("county_fips"), "year",
+                                  F.col("fmr0").alias("value")),
+        "unemployment": county_unemployment(spark, root).withColumnRenamed(
+            "unemployment_rate", "value"),
+        "evictions": scan_evictions(spark, root).withColumnRenamed("evictions", "value"),
+        "income": income.withColumnRenamed("fips", "county_fips"),
+    }
+    cover = coverage.rent_index_cover(tract_zip_crosswalk(spark, root),
+                                      zip_annual_rent(spark, root))
+    return coverage.region_source_coverage(build_tract_crosswalk(spark, root), cover,
+                                           county_sources)
+
+
+def check_known_values(spark: SparkSession, root: str) -> DataFrame:
+    """Published rates and totals against the counts that stand beside them."""
+    return known_values.check_published_figures(
+        *(_t(spark, root, name) for name in ("eviction_counties", "laus_county", "pit_cells")))

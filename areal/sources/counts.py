@@ -55,10 +55,10 @@ def category_name(header: F.Column, year: F.Column) -> F.Column:
                             F.lit(""))
 
 
-def counts_long(rows: DataFrame) -> DataFrame:
+def counts_long(rows: DataFrame, *keep: str) -> DataFrame:
     """Long counts from cells that already carry their row's code and name."""
     return (rows.filter(~F.col("header").isin(*ID_HEADERS))
-            .select("coc_number", F.col("_name").alias("coc_name"), "year",
+            .select(*keep, "coc_number", F.col("_name").alias("coc_name"), "year",
                     category_name(F.col("header"), F.col("year")).alias("category"),
                     F.trim(F.col("value")).try_cast("double").alias("count")))
 
@@ -68,6 +68,11 @@ def pit_counts_long(cells: DataFrame) -> DataFrame:
     return counts_long(_sheet_rows(cells))
 
 
+def count_rows(cells: DataFrame) -> DataFrame:
+    """Long counts with the sheet and row they stand in."""
+    return counts_long(_sheet_rows(cells), "sheet", "row_num")
+
+
 def region_categories(cells: DataFrame) -> DataFrame:
     """Region codes with their category, territories left out, no de-duplication."""
     rows = (_sheet_rows(cells).filter(F.col("header") == NAME_HEADER)
