@@ -3,21 +3,19 @@
 The point-in-polygon join is a grid equi-join, so no step compares every point with
 every region:
 
-1. Each feature's bounding box is cut into square cells of side ``cell_size``; the
-   cell index has one row per (feature, band, column) cell it covers.
-2. Each point falls in exactly one cell, so joining points to the index on
-   ``(band, column)`` gives candidate (point, feature) pairs without duplicates.
-3. Feature edges are exploded into the horizontal bands they span. A candidate pair
-   joins the feature's edges of the point's band only; even-odd ray casting to the
-   right counts the crossings, and a point lying on an edge counts as inside.
-
-All three steps are built-in expressions; there is no Python stage and no
-nested-loop join. The cell size defaults to a fraction of the median feature size,
-so typical features cover a few dozen cells. The feature table (one row per boundary
-feature, deduplicated by a hash of its content) is checkpointed once when the session
-has a checkpoint folder, since all three steps read it. A hot cell or band (a dense
-city) skews only the point side of a join whose other side is small, which adaptive
-execution splits.
+1. Each feature's bounding box is cut into square cells. Cells that one of its edges
+   passes are border cells; each other cell is wholly inside or outside, which one
+   even-odd test of its centre decides for all points in it.
+2. A point in an inside cell is matched by the cell alone. Only a point in a border
+   cell is tested against the edges in its horizontal band: ray casting to the right
+   counts the crossings, and a point lying on an edge counts as inside.
+
+The edges are thus walked once per feature and for the points near a border, not for
+every point. All steps are built-in expressions; there is no Python stage and no
+nested-loop join. The cell size is a fraction of the median feature size. Cells double
+in size for features too wide for it, so no feature has more than
+``MOST_CELLS_PER_SIDE`` squared cells (see ``_feature_table``). The feature table is
+checkpointed once when the session has a checkpoint folder, since several steps read it.
 """
 
 from __future__ import annotations
@@ -28,7 +26,9 @@ from pyspark.sql import functions as F
 from areal.functions import geometry as geo
 
 # Typical feature side divided by this gives the default cell size.
-CELLS_PER_FEATURE_SIDE = 8
+CELLS_PER_FEATURE_SIDE = 48
+# Wider features get cells of twice the side, as often as needed to stay below this.
+MOST_CELLS_PER_SIDE = 128
 
 
 def tract_points(shapes: DataFrame) -> DataFrame:
@@ -51,12 +51,12 @@ def tract_points(shapes: DataFrame) -> DataFrame:
 
 
 def _feature_table(features: DataFrame) -> DataFrame:
-    """Non-empty features with a deterministic id and their bounding box."""
-    box = geo.bbox("geometry")
+    """Non-empty distinct features with an id made of their content and their bounding box."""
+    content = F.struct("year", "coc_number", "coc_name", "geometry")
     return (features.filter(geo.has_vertices("geometry"))
-            .select(F.xxhash64("year", "coc_number", "coc_name", "geometry").alias("fid"),
+            .select(F.unhex(F.md5(F.to_json(content))).alias("fid"),
                     "year", "coc_number", "coc_name", "geometry",
-                    *[v.alias(k) for k, v in box.items()])
+                    *[v.alias(k) for k, v in geo.bbox("geometry").items()])
             # Identical feature rows contain the same points; keep one so that
             # their edges are not counted twice.
             .dropDuplicates(["fid"]))
@@ -93,45 +93,39 @@ def point_in_polygon_join(points: DataFrame, features: DataFrame,
         feats = feats.checkpoint(eager=True)
     if cell_size is None:
         cell_size = default_cell_size(feats)
-    h = F.lit(float(cell_size))
+    side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    doublings = F.ceil(F.log2(side / F.lit(float(cell_size) * MOST_CELLS_PER_SIDE)))
+    feats = feats.withColumn("level", F.greatest(F.lit(0), doublings.cast("int")))
+    # Each level doubles the cell side, so even the widest range of sizes has few.
+    levels = sorted(r["level"] for r in feats.select("level").distinct().collect())
+    size = F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("level"))
 
     def cell(v: F.Column | str) -> F.Column:
-        return F.floor((F.col(v) if isinstance(v, str) else v) / h)
-
-    index = (feats.select(
-        "fid", "year", "coc_number", "coc_name", "xmin", "ymin", "xmax", "ymax",
-        F.explode(F.sequence(cell("ymin"), cell("ymax"))).alias("band"))
-        .withColumn("col", F.explode(F.sequence(cell("xmin"), cell("xmax")))))
+        return F.floor((F.col(v) if isinstance(v, str) else v) / size)
 
-    pts = points.select("tract_fips", "point_x", "point_y",
-                        cell("point_y").alias("band"), cell("point_x").alias("col"))
-
-    px, py = F.col("point_x"), F.col("point_y")
-    candidates = (pts.join(index, ["band", "col"])
-                  .filter(px.between(F.col("xmin"), F.col("xmax"))
-                          & py.between(F.col("ymin"), F.col("ymax")))
-                  .select("tract_fips", "point_x", "point_y", "band", "fid", "year",
-                          "coc_number", "coc_name"))
-
-    edges = (feats.select("fid", F.explode(geo.ring_edges("geometry")).alias("e"))
-             .select("fid", "e.x1", "e.y1", "e.x2", "e.y2")
+    edges = (feats.select("fid", "level", F.explode(geo.ring_edges("geometry")).alias("e"))
+             .select("fid", "level", "e.*")
              .withColumn("band", F.explode(F.sequence(
                  cell(F.least("y1", "y2")), cell(F.greatest("y1", "y2"))))))
-
-    x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
-    straddles = (y1 > py) != (y2 > py)
-    crosses_right = straddles & (x1 + (py - y1) * (x2 - x1) / (y2 - y1) > px)
-    on_edge = (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) == 0) \
-        & px.between(F.least(x1, x2), F.greatest(x1, x2)) \
-        & py.between(F.least(y1, y2), F.greatest(y1, y2))
-
-    tested = (candidates.join(edges, ["fid", "band"])
-              .filter(straddles | on_edge)
-              .groupBy("tract_fips", "fid", "year", "coc_number", "coc_name")
-              .agg(F.sum(F.when(crosses_right, 1).otherwise(0)).alias("_crossings"),
-                   F.max(on_edge.cast("int")).alias("_on_edge")))
-    inside = tested.filter((F.col("_crossings") % 2 == 1) | (F.col("_on_edge") == 1))
-    matched = (inside.groupBy("tract_fips", "year", "coc_number")
+    border = _border_cells(edges, size)
+    cells = (feats.select("fid", "level", "xmin", "xmax", F.explode(
+                 F.sequence(cell("ymin"), cell("ymax"))).alias("band"))
+             .select("fid", "level", "band", F.explode(
+                 F.sequence(cell("xmin"), cell("xmax"))).alias("col")))
+    centres = (cells.join(border, ["fid", "level", "band", "col"], "left_anti")
+               .withColumn("point_x", (F.col("col") + 0.5) * size)
+               .withColumn("point_y", (F.col("band") + 0.5) * size))
+    inside_cells = _containing(centres, edges, ["fid", "level", "band", "col"])
+
+    pts = (points.select("tract_fips", "point_x", "point_y",
+                         F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level"))
+           .withColumn("band", cell("point_y")).withColumn("col", cell("point_x")))
+    near_border = _containing(pts.join(border, ["level", "band", "col"]), edges,
+                              ["tract_fips", "fid"])
+    well_inside = pts.join(inside_cells, ["level", "band", "col"]).select("tract_fips", "fid")
+    matched = (near_border.unionByName(well_inside)
+               .join(feats.select("fid", "year", "coc_number", "coc_name"), "fid")
+               .groupBy("tract_fips", "year", "coc_number")
                .agg(F.max("coc_name").alias("coc_name")))
 
     # One row per point and boundary year; the year list is one entry per boundary
@@ -145,6 +139,42 @@ def point_in_polygon_join(points: DataFrame, features: DataFrame,
             .select("tract_fips", "year", "coc_number", "coc_name"))
 
 
+def _border_cells(edges: DataFrame, size: F.Column) -> DataFrame:
+    """Distinct cells that an edge passes, with a margin far above rounding errors.
+
+    ``edges`` has one row per edge and band. Within a band an edge covers the columns
+    between the points where it enters and leaves.
+    """
+    x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+    margin = size / 1000
+    enters = F.greatest(F.col("band") * size - margin, F.least(y1, y2))
+    leaves = F.least((F.col("band") + 1) * size + margin, F.greatest(y1, y2))
+
+    def x_at(y: F.Column, level_edge: F.Column) -> F.Column:
+        return F.coalesce(x1 + F.try_divide((y - y1) * (x2 - x1), y2 - y1), level_edge)
+
+    a, b = x_at(enters, x1), x_at(leaves, x2)
+    columns = F.sequence(F.floor((F.least(a, b) - margin) / size),
+                         F.floor((F.greatest(a, b) + margin) / size))
+    return edges.select("fid", "level", "band", F.explode(columns).alias("col")).distinct()
+
+
+def _containing(candidates: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``keys`` of candidate points that lie in or on the border of feature ``fid``."""
+    px, py = F.col("point_x"), F.col("point_y")
+    x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+    straddles = (y1 > py) != (y2 > py)
+    crosses_right = straddles & (x1 + (py - y1) * (x2 - x1) / (y2 - y1) > px)
+    on_edge = (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) == 0) \
+        & px.between(F.least(x1, x2), F.greatest(x1, x2)) \
+        & py.between(F.least(y1, y2), F.greatest(y1, y2))
+    return (candidates.join(edges.drop("level"), ["fid", "band"])
+            .filter(straddles | on_edge)
+            .groupBy(*keys)
+            .agg(F.count_if(crosses_right).alias("_crossings"), F.max(on_edge).alias("_on_edge"))
+            .filter((F.col("_crossings") % 2 == 1) | F.col("_on_edge")).select(*keys))
+
+
 def reproject_boundaries(scanned: DataFrame) -> DataFrame:
     """Boundary rows with every vertex as longitude and latitude degrees."""
     return scanned.select("coc_number", "coc_name", "year",
@@ -171,7 +201,8 @@ def move_regions(scanned: DataFrame, prefix: str = "AK", rotation: float = -27.0
                .agg(F.min(box["xmin"]).alias("_ox"), F.min(box["ymin"]).alias("_oy")))
     moved = geo.rotate_scale_shift("geometry", F.col("_ox"), F.col("_oy"),
                                    rotation, scale, shift[0], shift[1])
-    return (scanned.join(origins, "year", "left")
+    # One row per year: always small, so no geometry is shuffled by year.
+    return (scanned.join(F.broadcast(origins), "year", "left")
             .select("coc_number", "coc_name", "year",
                     F.when(selected & F.col("_ox").isNotNull(), moved)
                     .otherwise(F.col("geometry")).alias("geometry")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 
 import pytest
@@ -81,6 +82,32 @@ def test_point_on_border_and_in_hole(spark):
                    "outside": None}
 
 
+def test_region_a_thousand_times_wider_than_the_others(spark):
+    """Made-up small regions inside a huge one with many vertices and a hole."""
+    rng = random.Random(8)
+
+    def ring(x, y, r, n):
+        pts = [{"x": x + r * (1 + 0.2 * math.sin(5 * a)) * math.cos(a), "y": y + r * math.sin(a)}
+               for a in (2 * math.pi * k / n for k in range(n))]
+        return [*pts, pts[0]]
+
+    rows = [("AA-000", "huge", 2019, [[ring(0, 0, 1000, 3000), ring(300, 300, 120, 200)]])]
+    rows += [(f"AA-{k}", "small", 2019, [[ring(rng.uniform(-900, 900), rng.uniform(-900, 900), 1, 12)]])
+             for k in range(1, 40)]
+    points = [(rng.uniform(-1300, 1300), rng.uniform(-1100, 1100)) for _ in range(300)]
+    corners = [(v["x"], v["y"]) for r in rows for v in vertices_of(r[3])[:5]]
+    points = [(str(k), x, y) for k, (x, y) in enumerate([*points, *corners])]
+    features = spark.createDataFrame(
+        rows, f"coc_number string, coc_name string, year int, geometry {geo.GEOMETRY_TYPE}")
+    table = spark.createDataFrame(points, "tract_fips string, point_x double, point_y double")
+    got = {(r["tract_fips"], r["coc_number"]) for r in spatial.point_in_polygon_join(table, features).collect()}
+    expected = set()
+    for name, x, y in points:
+        codes = [r[0] for r in rows if contains(r[3], x, y)]
+        expected |= {(name, code) for code in codes or [None]}
+    assert got == expected
+
+
 def test_projection_round_trip(spark, data_root):
     root = str(data_root / "odd")
     scanned = jobs.scan_boundaries(spark, root)
