@@ -7,10 +7,8 @@ Weights run in two directions and must not be mixed up:
 * ``pct_county_*_in_coc`` - the share of the *source* that lies in a region; these
   split counts.
 
-Region totals are computed with ``groupBy`` and joined back rather than with a
-window over the region: partial aggregation keeps a very large region from landing
-in one task, and the totals table (one row per region and year) is broadcast by
-adaptive execution whenever its measured size allows.
+Region totals are sums over a window on region and year, so the tables are joined once.
+A window holds one region's tracts of one year, a few thousand at most.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areal.functions.kernels import strict_sum, zero_sum
+from areal.functions.kernels import strict_sum
 from areal.sources.survey import TRACT_POPULATION_VARIABLES, survey_view
 
 TRACT_CROSSWALK_COLUMNS = (
@@ -52,18 +50,19 @@ def tract_crosswalk(populations: DataFrame, assignments: DataFrame) -> DataFrame
     rows = populations.join(
         assignments.select("tract_fips", "year", "coc_number", "coc_name"),
         ["tract_fips", "year"], "left")
-    assigned = rows.filter(F.col("coc_number").isNotNull())
-    totals = (assigned.groupBy("coc_number", "year")
-              .agg(strict_sum("tract_pop").alias("coc_pop"),
-                   zero_sum("tract_poverty_pop").alias("coc_poverty_pop"),
-                   strict_sum("tract_renting_hh").alias("coc_renting_hh")))
-    # Unassigned rows (null region, often many per year) skip the join, so no join
-    # strategy ever has to send every null key to one task.
-    unassigned = (rows.filter(F.col("coc_number").isNull())
-                  .withColumns({c: F.lit(None).cast("double")
-                                for c in ("coc_pop", "coc_poverty_pop", "coc_renting_hh")}))
-    joined = assigned.join(totals, ["coc_number", "year"]).unionByName(unassigned)
-    return joined.select(
+    # Unassigned rows have a null region, often many per year; the tract code keeps them apart.
+    region = Window.partitionBy("coc_number", "year",
+                                F.when(F.col("coc_number").isNull(), F.col("tract_fips")))
+    assigned = F.col("coc_number").isNotNull()
+    complete = {c: F.count(c).over(region) == F.count(F.lit(1)).over(region)
+                for c in ("tract_pop", "tract_renting_hh")}
+    totals = rows.withColumns({
+        "coc_pop": F.when(assigned & complete["tract_pop"], F.sum("tract_pop").over(region)),
+        "coc_poverty_pop": F.when(assigned, F.coalesce(
+            F.sum("tract_poverty_pop").over(region), F.lit(0.0))),
+        "coc_renting_hh": F.when(assigned & complete["tract_renting_hh"],
+                                 F.sum("tract_renting_hh").over(region))})
+    return totals.select(
         "tract_fips", "coc_number", "coc_name", "year", "tract_pop", "tract_poverty_pop",
         "tract_renting_hh", "coc_pop", "coc_poverty_pop", "coc_renting_hh",
         F.try_divide("tract_pop", "coc_pop").alias("pct_coc_pop_from_tract"),
