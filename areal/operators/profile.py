@@ -64,10 +64,12 @@ def summary_stats(panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("N"),
         F.try_divide(F.count_if(F.col("value").isNull()), F.count(F.lit(1))).alias("pct_missing"),
         F.avg("value").alias("mean"),
-        *[F.percentile("value", p).alias(name) for name, p in SUMMARY_PERCENTILES.items()],
+        F.percentile("value", list(SUMMARY_PERCENTILES.values())).alias("_q"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    fmt = [c for c in stats.columns if c not in ("variable", "N")]
-    return stats.select("variable", "N", *[format_value(F.col(c)).alias(c) for c in fmt])
+    shown = {"pct_missing": F.col("pct_missing"), "mean": F.col("mean"),
+             **{name: F.get(F.col("_q"), i) for i, name in enumerate(SUMMARY_PERCENTILES)},
+             "min": F.col("min"), "max": F.col("max")}
+    return stats.select("variable", "N", *[format_value(c).alias(name) for name, c in shown.items()])
 
 
 def format_value(x: F.Column) -> F.Column:
@@ -108,6 +110,12 @@ def correlation_columns(panel: DataFrame) -> list[str]:
     return [c for c in numeric_columns(panel) if c not in CORRELATION_EXCLUDED]
 
 
+def _correlation(x: str, y: str) -> F.Column:
+    """Pearson correlation over complete rows; null without variance on both sides."""
+    sxx, syy = F.regr_sxx(y, x), F.regr_syy(y, x)
+    return F.when((sxx > 0) & (syy > 0), F.try_divide(F.regr_sxy(y, x), F.sqrt(sxx * syy)))
+
+
 def correlation_matrix(panel: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pairwise-complete Pearson correlations over every ordered pair of columns.
 
@@ -129,12 +137,7 @@ def correlation_matrix(panel: DataFrame, columns: list[str] | None = None) -> Da
                         .alias("b"))
                 .select(F.col("a.name").alias("x"), F.col("b.name").alias("y"),
                         F.col("a.v").alias("xv"), F.col("b.v").alias("yv")))
-    moments = exploded.groupBy("x", "y").agg(
-        F.regr_sxy("yv", "xv").alias("sxy"), F.regr_sxx("yv", "xv").alias("sxx"),
-        F.regr_syy("yv", "xv").alias("syy"))
-    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    upper = moments.select("x", "y", F.when((F.col("sxx") > 0) & (F.col("syy") > 0), r)
-                           .alias("r"))
+    upper = exploded.groupBy("x", "y").agg(_correlation("xv", "yv").alias("r"))
     lower = upper.select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
     diagonal = literal_table(spark, [(c, c, None) for c in columns],
                              "x string, y string, r double")
@@ -150,10 +153,10 @@ def label_table(panel: DataFrame) -> DataFrame:
 
 def target_correlations(panel: DataFrame, target: str = TARGET) -> DataFrame:
     """Correlation of every measure with the target, signed, rounded and labelled."""
-    matrix = correlation_matrix(panel)
-    rows = matrix.filter((F.col("x") == target) & ~F.col("y").contains("homeless"))
-    return (rows.select(F.col("y").alias("term"), "r")
-            .join(F.broadcast(label_table(panel)), "term", "left")
+    terms = [c for c in correlation_columns(panel) if "homeless" not in c]
+    pairs = long_values(panel.withColumn("_target", F.col(target).cast("double")), terms, ["_target"])
+    rows = pairs.groupBy(F.col("variable").alias("term")).agg(_correlation("_target", "value").alias("r"))
+    return (rows.join(F.broadcast(label_table(panel)), "term", "left")
             .select("term", "r", (F.col("r") >= 0).alias("positive"),
                     F.bround("r", 2).alias("r_rounded"), "label"))
 

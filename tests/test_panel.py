@@ -94,6 +94,30 @@ def test_correlations_match_pandas(panel):
             assert got[(x, y)] == got[(y, x)]
 
 
+def test_target_correlations_match_pandas(panel):
+    pdf = panel.toPandas()
+    got = {r["term"]: r for r in profile.target_correlations(panel).collect()}
+    assert set(got) == {c for c in profile.correlation_columns(panel) if "homeless" not in c}
+    for term, row in got.items():
+        sub = pdf[[profile.TARGET, term]].dropna().astype(float)
+        if len(sub) < 2 or not (sub.std() > 0).all():
+            assert row["r"] is None and row["positive"] is None
+            continue
+        assert math.isclose(row["r"], sub[profile.TARGET].corr(sub[term]), abs_tol=1e-9)
+        assert row["positive"] == (row["r"] >= 0) and abs(row["r_rounded"] - row["r"]) <= 0.005 + 1e-9
+        assert row["label"]
+
+
+def test_variable_pair_shows_both_values(spark):
+    rows = [("AA-100", "Made-up place", 2015, 1234.6, 0.5), ("AA-200", None, 2016, None, 2.0)]
+    table = spark.createDataFrame(rows, "coc_number string, coc_name string, year int, rent double, rate double")
+    got = {r["coc_number"]: r for r in profile.variable_pair(table, "rent", "rate").collect()}
+    assert (got["AA-100"]["x_value"], got["AA-100"]["y_value"]) == (1234.6, 0.5)
+    assert got["AA-100"]["caption"] == "Made-up place (2015): rent = 1,235; rate = 0.50"
+    assert got["AA-200"]["x_value"] is None
+    assert got["AA-200"]["caption"] == "AA-200 (2016): rent = NA; rate = 2"
+
+
 def test_histograms_cover_every_value(panel):
     pdf = panel.toPandas()
     hist = profile.histograms(panel).toPandas()
@@ -112,7 +136,6 @@ def test_approx_summary_ranks(panel):
         assert r["n"] == len(pdf) and math.isclose(r["mean"], sum(values) / k)
         rank = values.index(r["median"])
         assert abs(rank - 0.5 * (k - 1)) <= 0.01 * k + 1
-    assert isinstance(pd.__version__, str)
 
 
 def test_exact_summary_stats_match_pandas(panel):
