@@ -188,11 +188,18 @@ def region_homeless_rates(spark: SparkSession, root: str) -> DataFrame:
 # Survey measures ----------------------------------------------------------------
 
 def ingest_survey_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Typed survey extracts, written partitioned by year; bad ids quarantined."""
-    valid, quarantine = survey.ingest_survey_extracts(_t(spark, root, "acs_estimates"))
-    write_table(spark, quarantine, root, "survey_extracts_quarantine")
-    written = write_table(spark, valid, root, "survey_extracts", partition_by=["year"])
-    return written.select("geoid", "name", "variable", "estimate", "moe", "year", "geography")
+    """Typed survey extracts, written partitioned by year; bad ids quarantined.
+
+    One read and one write: the table's ``quarantined=true`` partitions hold the bad rows
+    with their reason, the others the rows returned.
+    """
+    rows = survey.ingest_survey_extracts(_t(spark, root, "acs_estimates"))
+    # Rebalancing gives each year few large files and splits the largest years.
+    dealt = (rows.withColumn("quarantined", F.col("reason").isNotNull())
+             .hint("rebalance", F.col("quarantined"), F.col("year")))
+    written = write_table(spark, dealt, root, "survey_extracts", partition_by=["quarantined", "year"])
+    return written.filter(~F.col("quarantined")).select(
+        "geoid", "name", "variable", "estimate", "moe", "year", "geography")
 
 
 def state_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -337,8 +344,6 @@ def region_evictions(spark: SparkSession, root: str) -> DataFrame:
     return ind.region_evictions(build_county_crosswalk(spark, root), scan_evictions(spark, root))
 
 
-
-
 # Panel ------------------------------------------------------------------------------
 
 def panel_with_labour(spark: SparkSession, root: str, labour_lines: DataFrame) -> DataFrame:

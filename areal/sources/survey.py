@@ -129,11 +129,12 @@ def survey_values(acs: DataFrame, geography: str, variables: Mapping[str, str],
     return survey_view(table, variables, id_name)
 
 
-def ingest_survey_extracts(acs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed extract table with repeated pulls collapsed, and a quarantine.
+def ingest_survey_extracts(acs: DataFrame) -> DataFrame:
+    """Typed extracts with repeated pulls collapsed and a ``reason`` on rows to quarantine.
 
-    A row whose geoid length does not match its geography goes to the quarantine
-    with a reason; the rest form one row per ``(geoid, variable, year)``.
+    A row whose geoid length does not match its geography has a reason; the rest have
+    none and form one row per ``(geoid, variable, year)``. Of quarantined rows only
+    exact repeats collapse.
     """
     expected = F.lit(None).cast("int")
     for geography, length in GEOID_LENGTHS.items():
@@ -148,11 +149,9 @@ def ingest_survey_extracts(acs: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.length("geoid") != expected,
                     F.concat(F.lit("geoid length "), F.length("geoid").cast("string"),
                              F.lit(" does not match geography "), F.col("geography"))))
-    flagged = typed.withColumn("reason", reason)
-    valid = (flagged.filter(F.col("reason").isNull()).drop("reason")
-             .dropDuplicates(["geoid", "variable", "year"]))
-    quarantine = flagged.filter(F.col("reason").isNotNull())
-    return valid, quarantine
+    bad_row = F.when(F.col("reason").isNotNull(), F.struct("name", "estimate", "moe", "geography"))
+    return (typed.withColumn("reason", reason).withColumn("_bad_row", bad_row)
+            .dropDuplicates(["geoid", "variable", "year", "reason", "_bad_row"]).drop("_bad_row"))
 
 
 def state_codes(acs: DataFrame) -> DataFrame:

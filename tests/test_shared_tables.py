@@ -70,3 +70,14 @@ def test_survey_variables_for_chosen_years(spark, data_root):
     raw = read_table(spark, root, "acs_estimates").filter("geography = 'tract' and year = 2015 and variable = 'B01003_001'")
     assert rows.columns == ["fips", "year", "people"]
     assert rows.count() == raw.select("geoid").distinct().count()
+
+
+def test_bad_survey_ids_are_kept_apart_with_a_reason(spark):
+    """Made-up extract rows: one pulled twice, two with a code of the wrong length."""
+    from areal.sources.survey import ingest_survey_extracts
+    rows = [("01001", "A", "V1", 1.0, None, 2015, "county")] * 2
+    rows += [("0100", "B", "V1", 2.0, None, 2015, "county"), ("0100", "C", "V1", 3.0, None, 2015, "county")]
+    table = spark.createDataFrame(rows, "geoid string, name string, variable string, estimate double, "
+                                        "moe double, year int, geography string")
+    got = sorted((r["name"], r["reason"] is None) for r in ingest_survey_extracts(table).collect())
+    assert got == [("A", True), ("B", False), ("C", False)]
