@@ -82,6 +82,14 @@ def test_display_map_drops_territories_and_moves_alaska(spark, data_root, scanne
     assert ak_after and max(ak_after) < min(ak_before)
 
 
+def test_written_display_maps_hold_every_year(spark, data_root, tmp_path):
+    root = str(data_root / "odd")
+    stored = jobs.write_display_maps(spark, root, str(tmp_path / "maps"))
+    assert _rows(stored) == _rows(jobs.display_map(spark, root))
+    years = {r["year"] for r in stored.select("year").distinct().collect()}
+    assert {p.name for p in (tmp_path / "maps").glob("year=*")} == {f"year={y}" for y in years}
+
+
 def test_choropleth_scale(spark, data_root):
     rows = jobs.choropleth_table(spark, str(data_root / "odd"), 2019).collect()
     scaled = [r["scaled"] for r in rows if r["scaled"] is not None]
