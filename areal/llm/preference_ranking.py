@@ -81,14 +81,15 @@ def fit_ranking(pairs: DataFrame) -> list[float]:
     return [float(w) for w in model.coefficients]
 
 
-def score_quality(records: DataFrame, keep: dict[str, Column], text: Column, label: Column) -> DataFrame:
-    """Score every text by weights learned from the rows with a `label` (1 better, 0 worse, else null).
+def score_quality(records: DataFrame, keep: dict[str, Column], text: Column, doc_id: Column, labels: DataFrame) -> DataFrame:
+    """Score every text by weights learned from `labels` (columns doc_id and quality: 1 better, 0 worse).
 
-    The raw score that cuts off the worse rows' share of all labelled rows becomes 0.5. Returns
+    Labels meet the features of the texts, never the texts, so no text is shuffled. The raw score that cuts off the worse rows' share of all labelled rows becomes 0.5. Returns
     the columns of `keep`, score (0 to 1) and predicted (1 from 0.5 on). Null and empty texts are
     scored like a text without any word. Without labels of both kinds every score is 0.5.
     """
-    rated = text_features(records.where(label.isin(0, 1)), {"label": label.cast("int")}, text)
+    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("rated_id"), F.col("quality").cast("int").alias("label"))
+    rated = text_features(records, {"own_id": doc_id}, text).join(known, F.col("own_id") == F.col("rated_id"))
     features = F.array(*[F.col(f"f_{name}") for name in FEATURES])
     rated = written(rated.select("label", features.alias("features"), F.monotonically_increasing_id().alias("tie")), "rated-features")
     weights = F.array(*[F.lit(w) for w in fit_ranking(preference_pairs(rated))])

@@ -53,9 +53,8 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labelled ones."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    rated = docs.select("doc_id", "text").join(training_labels(labels), "doc_id", "left")
     held_out = _fold(F.col("doc_id")) == 1
-    return score_quality(rated, {"doc_id": F.col("doc_id"), "held_out": held_out}, F.col("text"), F.col("quality"))
+    return score_quality(docs, {"doc_id": F.col("doc_id"), "held_out": held_out}, F.col("text"), F.col("doc_id"), training_labels(labels))
 
 
 def _fold(doc_id: Column) -> Column:

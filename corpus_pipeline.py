@@ -24,9 +24,8 @@ MOST_COVERED = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality ranking puts below its cut."""
-    labels = queries.training_labels(spark.read.parquet(f"{sf_dir}/labels.parquet")).withColumnRenamed("doc_id", "of")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(labels, F.col("doc_id") == F.col("of"), "left")
-    scored = score_quality(rows, {"row": F.col("row")}, F.col("row.text"), F.col("quality"))
+    labels = queries.training_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    scored = score_quality(docs, {"row": F.struct("*")}, F.col("text"), F.col("doc_id"), labels)
     return scored.where("predicted = 1").select("row.*")
 
 

@@ -71,12 +71,12 @@ def test_ranking_learns_held_out_preferences(spark):
     rows = [(i, sentence(rng, 60) if i % 3 else sentence(rng, 60).replace(" ", "*** "), int(i % 3 > 0)) for i in range(240)]
     rows += [(999, None, None), (998, "", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    shown = F.when(F.col("doc_id") % 2 == 0, F.col("quality"))
-    got = preference_ranking.score_quality(table, {"doc_id": F.col("doc_id"), "quality": F.col("quality")}, F.col("text"), shown).toPandas()
+    shown = table.where("doc_id % 2 = 0").select("doc_id", "quality")
+    got = preference_ranking.score_quality(table, {"doc_id": F.col("doc_id"), "quality": F.col("quality")}, F.col("text"), F.col("doc_id"), shown).toPandas()
     assert len(got) == 242 and got.score.between(0, 1).all()
     unseen = got[(got.doc_id % 2 == 1) & got.quality.notna()]
     assert (unseen.predicted == unseen.quality).mean() > 0.95
-    blind = preference_ranking.score_quality(table, {"doc_id": F.col("doc_id")}, F.col("text"), F.lit(None)).toPandas()
+    blind = preference_ranking.score_quality(table, {"doc_id": F.col("doc_id")}, F.col("text"), F.col("doc_id"), shown.where("false")).toPandas()
     assert (blind.score == 0.5).all()
 
 
