@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,78 +15,122 @@ from pyspark.sql import functions as F
 
 from areal.llm.storage import written
 
-#: A unit ends with its line or after a full stop, question or exclamation mark.
-UNIT = re.compile(r"[^\n.!?]+[.!?]*")
-#: Shorter units repeat by chance. They go only where both neighbours go.
+#: Marks that end a sentence, in Latin, East Asian, Indic, Arabic, Ethiopic, Khmer and Burmese writing.
+ENDS = ".!?\u3002\uff01\uff1f\uff61\u0964\u061f\u06d4\u1362\u17d4\u104b"
+#: A unit ends with its line or after such marks.
+UNIT = re.compile(f"[^\n{ENDS}]+[{ENDS}]*")
+#: Fewer words repeat by chance. Shorter units count as repeats together with their neighbours.
 MIN_WORDS = 6
+#: Writing without spaces, by the number of characters that count as a word.
+UNSPACED = {2: re.compile("[\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]"), 4: re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff]")}
 
 
-def find_units(text: str) -> Iterator[tuple[int, int, int]]:
-    """Start, end and digest of each unit that is long enough to count as a repeat.
+def count_words(content: str) -> float:
+    """Words between spaces; where a script has none, characters count as parts of a word."""
+    if content.isascii():
+        return len(content.split())
+    total = 0.0
+    for length, script in UNSPACED.items():
+        content, n = script.subn(" ", content)
+        total += n / length
+    return total + len(content.split())
+
+
+def split_units(text: str) -> list[tuple[int, int, float, int]]:
+    """Start, end, number of words and digest of each sentence or line.
 
     The digest is of the words alone: lower case, single spaces, no marks at the end.
     """
+    units = []
     for found in UNIT.finditer(text):
-        words = found[0].lower().split()
-        if len(words) >= MIN_WORDS:
-            content = " ".join(words).rstrip(".,;:!?").encode()
-            yield found.start(), found.end(), xxhash.xxh3_64_intdigest(content) - 2**63
-
-
-def join_spans(text: str, spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Spans in order, joined where fewer than MIN_WORDS words stand between them."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and len(text[out[-1][1] : start].split()) < MIN_WORDS:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        if content := " ".join(found[0].lower().split()):
+            units.append((found.start(), found.end(), count_words(content), xxhash.xxh3_64_intdigest(content.rstrip(",;:" + ENDS).encode())))
+    return units
+
+
+def find_runs(units: list[tuple[int, int, float, int]]) -> set[tuple[int, int, int]]:
+    """First unit, end and digest of each run of units that counts as a repeat if it occurs earlier.
+
+    A unit of MIN_WORDS or more is a run of its own. A shorter one is in the shortest runs of so
+    many words that begin and that end with it. So whatever passage of so many words two texts
+    share, each of its units is in a run that lies within the passage.
+    """
+    totals = [0, *accumulate(n for _, _, n, _ in units)]
+    digests = np.array([digest for *_, digest in units], np.uint64).tobytes()
+    runs = set()
+    for k, (_, _, n, _) in enumerate(units):
+        if n >= MIN_WORDS:
+            runs.add((k, k + 1))
+            continue
+        if totals[-1] - totals[k] >= MIN_WORDS:
+            runs.add((k, bisect_left(totals, totals[k] + MIN_WORDS)))
+        if totals[k + 1] >= MIN_WORDS:
+            runs.add((bisect_right(totals, totals[k + 1] - MIN_WORDS) - 1, k + 1))
+    return {(first, end, xxhash.xxh3_64_intdigest(digests[8 * first : 8 * end]) - 2**63) for first, end in runs}
+
+
+def find_cuts(units: list[tuple[int, int, float, int]], repeated: set[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Places of the text's repeated runs, joined where they touch or fewer than MIN_WORDS words stand between."""
+    gone = sorted({k for first, end, _ in repeated for k in range(first, end)})
+    for last, after in list(pairwise(gone)):
+        if sum(n for _, _, n, _ in units[last + 1 : after]) < MIN_WORDS:
+            gone.extend(range(last + 1, after))
+    cuts: list[tuple[int, int]] = []
+    before = None
+    for k in sorted(gone):
+        start, end = units[k][:2]
+        if before == k - 1 and cuts:
+            cuts[-1] = (cuts[-1][0], end)
         else:
-            out.append((start, end))
-    return out
+            cuts.append((start, end))
+        before = k
+    return cuts
 
 
 def remove_repeats(records: DataFrame, keep: dict[str, Column], rank: Column, text: Column) -> DataFrame:
-    """Keep each unit of text where it occurs first, by rank and then by place, and cut it elsewhere.
+    """Keep each passage of whole sentences or lines where it occurs first, by rank and then by place, and cut it elsewhere.
 
-    Units' digests are grouped over all documents, so a unit that stands in a third of them
+    A passage has MIN_WORDS words or more, in units of any length. The runs' digests are grouped over all documents, so one that stands in a third of them
     still is one partial sum per task. The 64-bit digests of a trillion different units would
     mistake about one in forty million for another.
 
     Returns the columns of `keep`, text_kept, and removed: the cut spans as (start, end) in
     characters of the original text, from which every kept character's original place follows.
-    Null texts stay null and have no units; rows that repeat a rank and text count as one
-    document and keep the same units; a null rank comes first.
+    Null texts stay null and have no runs; rows that repeat a rank and text count as one
+    document and keep the same runs; a null rank comes first.
     """
     rows = records.select(F.struct(*[c.alias(name) for name, c in keep.items()]).alias("kept"), F.coalesce(rank.cast("long"), F.lit(-(2**63)).cast("long")).alias("rank"), text.alias("text"))
-    units = _units(rows)
-    firsts = units.groupBy("digest").agg(F.min(F.struct("rank", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = written(firsts.select(F.col("digest").alias("of"), "first"), "repeated-units")
-    later = units.join(repeated, F.col("digest") == F.col("of")).where(F.struct("rank", "start") != F.col("first"))
-    spans = later.groupBy("rank").agg(F.collect_set(F.struct("start", "end", "digest")).alias("spans"))
+    runs = _runs(rows)
+    firsts = runs.groupBy("digest").agg(F.min(F.struct("rank", "first")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    repeated = written(firsts.select(F.col("digest").alias("of"), "earliest"), "repeated-runs")
+    later = runs.join(repeated, F.col("digest") == F.col("of")).where(F.struct("rank", "first") != F.col("earliest"))
+    spans = later.groupBy("rank").agg(F.collect_set(F.struct("first", "end", "digest")).alias("spans"))
     joined = rows.join(spans.withColumnRenamed("rank", "of"), F.col("rank") == F.col("of"), "left")
-    empty = F.array().cast("array<struct<start:int,end:int,digest:bigint>>")
+    empty = F.array().cast("array<struct<first:int,end:int,digest:bigint>>")
     return _cut(joined.select("kept", "text", F.coalesce("spans", empty).alias("spans")))
 
 
-def _units(rows: DataFrame) -> DataFrame:
-    """One row for each unit: rank of its text, start, end and digest."""
+def _runs(rows: DataFrame) -> DataFrame:
+    """One row for each run: rank of its text, first unit, end and digest."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(find_units(text.as_py() or "")) for text in batch.column(1)]
+            found = [list(find_runs(split_units(text.as_py() or ""))) for text in batch.column(1)]
             ranks = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
-            flat = np.array([unit for units in found for unit in units], np.int64).reshape(-1, 3)
+            flat = np.array([run for runs in found for run in runs], np.int64).reshape(-1, 3)
             kinds = (pa.int32(), pa.int32(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(ranks), *[pa.array(flat[:, k].astype(t.to_pandas_dtype()), t) for k, t in enumerate(kinds)]], names=["rank", "start", "end", "digest"])
+            yield pa.RecordBatch.from_arrays([pa.array(ranks), *[pa.array(flat[:, k].astype(t.to_pandas_dtype()), t) for k, t in enumerate(kinds)]], names=["rank", "first", "end", "digest"])
 
-    return rows.select("rank", "text").mapInArrow(run, "rank long, start int, end int, digest long")
+    return rows.select("rank", "text").mapInArrow(run, "rank long, first int, end int, digest long")
 
 
 def _cut(rows: DataFrame) -> DataFrame:
     def cut(text: str | None, spans: list[dict]) -> tuple[str | None, list[dict]]:
         if not text or not spans:
             return text, []
-        own = set(find_units(text))  # rows with the same rank can have other texts
-        gone = join_spans(text, [(x["start"], x["end"]) for x in spans if (x["start"], x["end"], x["digest"]) in own])
+        units = split_units(text)
+        own = find_runs(units)  # rows with the same rank can have other texts
+        gone = find_cuts(units, own & {(x["first"], x["end"], x["digest"]) for x in spans})
         edges = [0, *(place for span in gone for place in span), len(text)]
         return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), [{"start": a, "end": b} for a, b in gone]
 

@@ -197,6 +197,20 @@ def test_repeats_are_cut_with_their_places(docs):
         assert len(x.text_kept or "") + len(gone) == len(x.text or "")
 
 
+def kept_texts(spark, texts: list[str]) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeated_passages.remove_repeats(rows, {"doc_id": F.col("doc_id")}, F.col("doc_id"), F.col("text"))
+    return [x.text_kept for x in got.orderBy("doc_id").collect()]
+
+
+def test_passages_of_short_units_are_cut(spark):
+    menu = "Soup of the day\nBread\nGreen salad\nTea\n"
+    chinese = "\u6625\u7720\u4e0d\u89c9\u6653\u5904\u5904\u95fb\u557c\u9e1f\u591c\u6765\u98ce\u96e8\u58f0"
+    texts = [menu + "Open daily", "Closed on Mondays\n" + menu, "Tea\nBread", "Ring. Ding. " * 50, chinese + "\u3002", "\u82b1\u843d\u3002" + chinese + "\u3002"]
+    kept = [x.split() for x in kept_texts(spark, texts)]
+    assert kept == [texts[0].split(), ["Closed", "on", "Mondays"], ["Tea", "Bread"], ["Ring.", "Ding."], [texts[4]], ["\u82b1\u843d\u3002"]]
+
+
 def test_masked_model_prefers_learned_order(spark):
     rng = random.Random(9)
     good = [" ".join(WORDS[(start + k) * 7 % 30] for k in range(80)) for start in rng.choices(range(30), k=400)]
