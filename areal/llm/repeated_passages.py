@@ -25,10 +25,10 @@ MIN_WORDS = 6
 UNSPACED = {2: re.compile("[\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]"), 4: re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff]")}
 
 
-def count_words(content: str) -> float:
+def count_words(words: list[str], content: str) -> float:
     """Words between spaces; where a script has none, characters count as parts of a word."""
     if content.isascii():
-        return len(content.split())
+        return len(words)
     total = 0.0
     for length, script in UNSPACED.items():
         content, n = script.subn(" ", content)
@@ -43,8 +43,9 @@ def split_units(text: str) -> list[tuple[int, int, float, int]]:
     """
     units = []
     for found in UNIT.finditer(text):
-        if content := " ".join(found[0].lower().split()):
-            units.append((found.start(), found.end(), count_words(content), xxhash.xxh3_64_intdigest(content.rstrip(",;:" + ENDS).encode())))
+        if words := found[0].lower().split():
+            content = " ".join(words)
+            units.append((*found.span(), count_words(words, content), xxhash.xxh3_64_intdigest(content.rstrip(",;:" + ENDS).encode())))
     return units
 
 
@@ -52,29 +53,38 @@ def find_runs(units: list[tuple[int, int, float, int]]) -> set[tuple[int, int, i
     """First unit, end and digest of each run of units that counts as a repeat if it occurs earlier.
 
     A unit of MIN_WORDS or more is a run of its own. A shorter one is in the shortest runs of so
-    many words that begin and that end with it. So whatever passage of so many words two texts
+    many words that begin and that end with it, and also alone, for find_cuts. So whatever passage of so many words two texts
     share, each of its units is in a run that lies within the passage.
     """
     totals = [0, *accumulate(n for _, _, n, _ in units)]
-    digests = np.array([digest for *_, digest in units], np.uint64).tobytes()
     runs = set()
     for k, (_, _, n, _) in enumerate(units):
+        runs.add((k, k + 1))
         if n >= MIN_WORDS:
-            runs.add((k, k + 1))
             continue
         if totals[-1] - totals[k] >= MIN_WORDS:
             runs.add((k, bisect_left(totals, totals[k] + MIN_WORDS)))
         if totals[k + 1] >= MIN_WORDS:
             runs.add((bisect_right(totals, totals[k + 1] - MIN_WORDS) - 1, k + 1))
-    return {(first, end, xxhash.xxh3_64_intdigest(digests[8 * first : 8 * end]) - 2**63) for first, end in runs}
+    return {(*run, digest) for run, digest in zip(runs, run_digests(units, runs), strict=True)}
+
+
+def run_digests(units: list[tuple[int, int, float, int]], runs: Iterable[tuple[int, int]]) -> Iterator[int]:
+    digests = np.array([digest for *_, digest in units], np.uint64).tobytes()
+    return (xxhash.xxh3_64_intdigest(digests[8 * first : 8 * end]) - 2**63 for first, end in runs)
+
 
+def find_cuts(units: list[tuple[int, int, float, int]], repeated: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Places of the text's repeated runs, joined where they touch.
 
-def find_cuts(units: list[tuple[int, int, float, int]], repeated: set[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Places of the text's repeated runs, joined where they touch or fewer than MIN_WORDS words stand between."""
-    gone = sorted({k for first, end, _ in repeated for k in range(first, end)})
+    A short unit that is repeated alone goes only if fewer than MIN_WORDS words stand between
+    the cuts on both sides of it.
+    """
+    alone = {first for first, end in repeated if end == first + 1 and units[first][2] < MIN_WORDS}
+    gone = sorted({k for first, end in repeated if end > first + 1 or first not in alone for k in range(first, end)})
     for last, after in list(pairwise(gone)):
         if sum(n for _, _, n, _ in units[last + 1 : after]) < MIN_WORDS:
-            gone.extend(range(last + 1, after))
+            gone.extend(alone.intersection(range(last + 1, after)))
     cuts: list[tuple[int, int]] = []
     before = None
     for k in sorted(gone):
@@ -125,18 +135,22 @@ def _runs(rows: DataFrame) -> DataFrame:
 
 
 def _cut(rows: DataFrame) -> DataFrame:
-    def cut(text: str | None, spans: list[dict]) -> tuple[str | None, list[dict]]:
+    def cut(text: str | None, spans: list[tuple[int, int, int]]) -> tuple[str | None, list[dict]]:
         if not text or not spans:
             return text, []
         units = split_units(text)
-        own = find_runs(units)  # rows with the same rank can have other texts
-        gone = find_cuts(units, own & {(x["first"], x["end"], x["digest"]) for x in spans})
+        runs = [(first, end) for first, end, _ in spans]
+        own = run_digests(units, runs)  # rows with the same rank can have other texts
+        gone = find_cuts(units, [run for run, (*_, digest), held in zip(runs, spans, own, strict=True) if digest == held and run[1] <= len(units)])
         edges = [0, *(place for span in gone for place in span), len(text)]
         return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), [{"start": a, "end": b} for a, b in gone]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [cut(text.as_py(), spans.as_py()) for text, spans in zip(batch.column(1), batch.column(2), strict=True)]
+            lists = batch.column(2)
+            spans = list(zip(*(x.to_pylist() for x in lists.flatten().flatten()), strict=True))
+            ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+            made = [cut(text.as_py(), spans[a:b]) for text, a, b in zip(batch.column(1), [0, *ends], ends, strict=False)]
             places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t for t, _ in made], pa.string()), pa.array([s for _, s in made], places)], names=["kept", "text_kept", "removed"])
 

@@ -211,6 +211,12 @@ def test_passages_of_short_units_are_cut(spark):
     assert kept == [texts[0].split(), ["Closed", "on", "Mondays"], ["Tea", "Bread"], ["Ring.", "Ding."], [texts[4]], ["\u82b1\u843d\u3002"]]
 
 
+def test_short_units_between_cuts_stay_if_new(spark):
+    above, below = "This page is part of the town archive", "Write to the office for a printed copy"
+    texts = [f"{above}\nAnna Berg\n{below}", f"{above}\nCarl Dahl\n{below}", "Carl Dahl", f"{below}\nCarl Dahl\n{above}"]
+    assert [x.strip() for x in kept_texts(spark, texts)] == [texts[0], "Carl Dahl", "Carl Dahl", ""]
+
+
 def test_masked_model_prefers_learned_order(spark):
     rng = random.Random(9)
     good = [" ".join(WORDS[(start + k) * 7 % 30] for k in range(80)) for start in rng.choices(range(30), k=400)]
