@@ -35,7 +35,8 @@ BLOCK = 600
 DENSE = 0.4
 #: Tokens in which that agreement is measured, over all sets of the node.
 PLACES = 4
-DEPTH = 6
+#: Levels of the tree. Nodes of the last one are compared whole, whatever their size.
+DEPTH = 12
 #: Sets whose tokens agree less than this are not compared exactly. At a similarity of 0.8,
 #: 64 tokens agree so little once in 2,000 pairs.
 LIKELY = 0.64
@@ -140,10 +141,10 @@ def _likely_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets that meet in a node and agree in enough tokens."""
     entered = sets.select("set", F.explode("nodes").alias("node"))
     found = None
-    for _ in range(DEPTH):
+    for level in range(1, DEPTH + 1):
         counts = entered.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         met = written(entered.join(counts, "node").join(sets.select("set", "tokens"), "set"), "tree-nodes")
-        wide = _splittable(met)
+        wide = _splittable(met) if level < DEPTH else None
         here = met.join(wide, "node", "left_anti") if wide else met
         links = written(_compared(here.withColumn("weight", F.lit(0)), "node", "tokens", _agreeing), "likely-links").select(F.col("set").alias("a"), F.col("other").alias("b"))
         found = links if found is None else found.union(links)

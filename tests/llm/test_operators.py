@@ -187,6 +187,40 @@ def test_blocks_lose_no_link(spark, monkeypatch):
     assert (got.n_links == 59).all() and (got.class_id == 0).all() and got.leader.sum() == 1
 
 
+def pooled_pairs(n: int) -> list[tuple[int, str]]:
+    """Invented texts that each hold half of the same lines, in pairs with a similarity of 0.8 to 0.85."""
+    rng = random.Random(12)
+    pool = [sentence(rng, 12) for _ in range(60)]
+    texts = []
+    for _ in range(n):
+        lines = rng.sample(pool, 30)
+        texts += ["\n".join(lines), "\n".join([*lines[:-3], sentence(rng, 36)])]
+    return list(enumerate(texts))
+
+
+def missed_links(spark, rows: list[tuple[int, str]]) -> int:
+    """How many pairs that brute force finds are not linked."""
+    sets = []
+    for _, text in rows:
+        words = text.lower().split()
+        sets.append({tuple(words[k : k + 5]) for k in range(len(words) - 4)})
+    numbers = {x: k for k, x in enumerate(set().union(*sets))}
+    held = np.zeros((len(sets), len(numbers)), np.float32)
+    for k, x in enumerate(sets):
+        held[k, [numbers[v] for v in x]] = 1
+    common, size = held @ held.T, held.sum(axis=1)
+    links = (common >= 0.8 * (size[:, None] + size - common)).sum() - len(sets)
+    assert links >= len(sets) * 0.9
+    got = similar_texts.alike_texts(spark.createDataFrame(rows, "doc_id long, text string"), {"doc_id": F.col("doc_id")}, F.col("doc_id"), F.col("text"))
+    return links - got.agg(F.sum("n_links")).first()[0]
+
+
+def test_wide_nodes_of_the_last_level_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK", 5)
+    monkeypatch.setattr(similar_texts, "DEPTH", 1)
+    assert missed_links(spark, pooled_pairs(40)) == 0
+
+
 def test_repeats_are_cut_with_their_places(docs):
     got = repeated_passages.remove_repeats(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")}, F.col("doc_id"), F.col("text"))
     rows = {x.doc_id: x for x in got.where("doc_id is not null").collect()}
