@@ -28,7 +28,7 @@ SHINGLE = 5
 #: Tokens that stand for a set in the tree: the lowest shingle hash in each of so many ranges.
 TOKENS = 64
 #: Tokens that one node samples from a set on average.
-BRANCHES = 1.5
+BRANCHES = 2.0
 #: Sets of one node that one task compares with each other; larger nodes are split.
 BLOCK = 600
 #: A node whose sets agree in this share of tokens on average can't be split by sampling.
@@ -37,17 +37,38 @@ DENSE = 0.4
 PLACES = 4
 #: Levels of the tree. Nodes of the last one are compared whole, whatever their size.
 DEPTH = 12
-#: Sets whose tokens agree less than this are not compared exactly. At a similarity of 0.8,
-#: 64 tokens agree so little once in 2,000 pairs.
-LIKELY = 0.64
 #: Rows that a task gets at a time.
 TASK_ROWS = 20_000
 MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def runs_for(similarity: float, recall: float) -> int:
-    """Runs after which an alike pair has met in some node with probability `recall`."""
-    return math.ceil(-math.log(1 - recall) / (BRANCHES * similarity))
+def least_agreeing(similarity: float, recall: float) -> int:
+    """Tokens in which sets must agree to be compared exactly: an alike pair has fewer in a quarter of the allowed misses."""
+    shares = np.cumsum(_agreement(similarity))
+    return int(np.searchsorted(shares, (1 - recall) / 4, side="right"))
+
+
+def runs_for(similarity: float, recall: float, levels: int) -> int:
+    """Runs after which at most half of the allowed misses are left, if every node above the last of `levels` is split.
+
+    A pair with n common tokens shares a path down to a level if one of the n is sampled and
+    the path goes on below it. Pairs with too few common tokens count as missed.
+    """
+    share, common = _agreement(similarity), np.arange(TOKENS + 1)
+    met = np.ones(TOKENS + 1)
+    for _ in range(levels):
+        met = 1 - (1 - BRANCHES / TOKENS * met) ** common
+    least, runs = least_agreeing(similarity, recall), 1
+    if not least:
+        raise ValueError("similarity is too low, or recall too high, for this number of tokens")
+    while share[:least].sum() + (share * (1 - met) ** runs)[least:].sum() > (1 - recall) / 2:
+        runs += 1
+    return runs
+
+
+def _agreement(similarity: float) -> np.ndarray:
+    """Chance of each number of common tokens for a pair of this similarity."""
+    return np.array([math.comb(TOKENS, n) * similarity**n * (1 - similarity) ** (TOKENS - n) for n in range(TOKENS + 1)])
 
 
 def mixed(values: np.ndarray, seed: int) -> np.ndarray:
@@ -99,7 +120,7 @@ def alike_texts(records: DataFrame, keep: dict[str, Column], doc_id: Column, tex
     the class), n_links (other rows linked to this one) and leader (true for one row of each
     class: the lowest id, of repeated ids one). A text without words, or null, is alone.
     """
-    runs = runs_for(similarity, recall)
+    runs, all_runs = runs_for(similarity, recall, 1), runs_for(similarity, recall, DEPTH)
 
     def start() -> Callable[[bytes], tuple]:
         hashes = _WordHashes()
@@ -120,7 +141,7 @@ def alike_texts(records: DataFrame, keep: dict[str, Column], doc_id: Column, tex
     firsts = F.min(F.struct("id", "row")).alias("first")
     sets = rows.where("digest is not null").groupBy("digest").agg(firsts, F.count("*").alias("copies"), F.first("tokens").alias("tokens"), F.first("nodes").alias("nodes"))
     sets = written(sets.select(F.col("first.row").alias("set"), F.col("first.id").alias("id"), "digest", "copies", "tokens", "nodes"), "distinct-sets")
-    groups = connected_components(_likely_links(sets))
+    groups = connected_components(_likely_links(sets, range(runs, all_runs), least_agreeing(similarity, recall) / TOKENS))
     members = groups.withColumnRenamed("node", "set").join(sets.drop("tokens", "nodes"), "set")
     exact = written(_exact_links(records, doc_id, text, members, similarity), "exact-links")
     classes = connected_components(exact.select(F.col("set").alias("a"), F.col("other").alias("b")))
@@ -137,8 +158,11 @@ def _by_row(rows: DataFrame, found: DataFrame) -> DataFrame:
     return joined.join(leaders, "label").select("kept.*", F.col("first.id").alias("class_id"), n_links.alias("n_links"), (F.col("row") == F.col("first.row")).alias("leader"))
 
 
-def _likely_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between sets that meet in a node and agree in enough tokens."""
+def _likely_links(sets: DataFrame, more_runs: range, likely: float) -> DataFrame:
+    """Links (a, b) between sets that meet in a node and agree in a share of `likely` of their tokens.
+
+    Each split loses some pairs, so the sets of wide nodes take part in more runs.
+    """
     entered = sets.select("set", F.explode("nodes").alias("node"))
     found = None
     for level in range(1, DEPTH + 1):
@@ -146,11 +170,15 @@ def _likely_links(sets: DataFrame) -> DataFrame:
         met = written(entered.join(counts, "node").join(sets.select("set", "tokens"), "set"), "tree-nodes")
         wide = _splittable(met) if level < DEPTH else None
         here = met.join(wide, "node", "left_anti") if wide else met
-        links = written(_compared(here.withColumn("weight", F.lit(0)), "node", "tokens", _agreeing), "likely-links").select(F.col("set").alias("a"), F.col("other").alias("b"))
+        links = written(_compared(here.withColumn("weight", F.lit(0)), "node", "tokens", _agreeing(likely)), "likely-links").select(F.col("set").alias("a"), F.col("other").alias("b"))
         found = links if found is None else found.union(links)
         if not wide:
             break
-        entered = _children(met.join(wide, "node"))
+        split = met.join(wide, "node").select("set", "node", "tokens")
+        if level == 1 and more_runs:
+            roots = F.explode(F.array(*[F.lit(2 * run).cast("long") for run in more_runs])).alias("node")
+            split = split.union(split.dropDuplicates(["set"]).select("set", roots, "tokens"))
+        entered = _children(split)
     return found
 
 
@@ -167,11 +195,7 @@ def _splittable(met: DataFrame) -> DataFrame | None:
 
 
 def _children(rows: DataFrame) -> DataFrame:
-    """Send the sets of wide nodes on, each to the children that its node samples.
-
-    An alike pair shares BRANCHES * similarity children on average, which is more than one, so
-    it meets at least as often below as it did in the wide nodes.
-    """
+    """Send the sets of wide nodes on, each to the children that its node samples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,16 +207,20 @@ def _children(rows: DataFrame) -> DataFrame:
     return rows.select("set", "node", "tokens").mapInArrow(run, "set long, node long")
 
 
-def _agreeing(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """Which tokens agree in a share of LIKELY or more, for all pairs of two lists."""
-    a, b = (np.frombuffer(b"".join(x), np.uint32).reshape(len(x), TOKENS) for x in (left, right))
-    same, filled = np.zeros((len(a), len(b)), np.int16), np.zeros((len(a), len(b)), np.int16)
-    for k in range(TOKENS):
-        x, y = a[:, k, None], b[None, :, k]
-        some = (x | y) != 0
-        filled += some
-        same += (x == y) & some
-    return same >= LIKELY * filled
+def _agreeing(likely: float) -> Callable[[list[bytes], list[bytes]], np.ndarray]:
+    """Which tokens agree in a share of `likely` or more, for all pairs of two lists."""
+
+    def compare(left: list[bytes], right: list[bytes]) -> np.ndarray:
+        a, b = (np.frombuffer(b"".join(x), np.uint32).reshape(len(x), TOKENS) for x in (left, right))
+        same, filled = np.zeros((len(a), len(b)), np.int16), np.zeros((len(a), len(b)), np.int16)
+        for k in range(TOKENS):
+            x, y = a[:, k, None], b[None, :, k]
+            some = (x | y) != 0
+            filled += some
+            same += (x == y) & some
+        return same >= likely * filled
+
+    return compare
 
 
 def _overlapping(similarity: float) -> Callable[[list[bytes], list[bytes]], np.ndarray]:

@@ -221,6 +221,11 @@ def test_wide_nodes_of_the_last_level_are_compared(spark, monkeypatch):
     assert missed_links(spark, pooled_pairs(40)) == 0
 
 
+def test_recall_holds_below_wide_nodes(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK", 20)
+    assert missed_links(spark, pooled_pairs(500)) == 0
+
+
 def test_repeats_are_cut_with_their_places(docs):
     got = repeated_passages.remove_repeats(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")}, F.col("doc_id"), F.col("text"))
     rows = {x.doc_id: x for x in got.where("doc_id is not null").collect()}
