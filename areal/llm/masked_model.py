@@ -122,6 +122,12 @@ def classes_of(counts: np.ndarray) -> np.ndarray:
     return classes
 
 
+def masked_places(text: bytes, n_words: int) -> np.ndarray:
+    """Every MASKED-th place, from a start that depends on the text; at least one in any text with words."""
+    start = xxhash.xxh3_64_intdigest(text) % max(1, min(MASKED, n_words))
+    return np.arange(start, n_words, MASKED)
+
+
 def train(rows: DataFrame, classes: np.ndarray) -> MaskedModel:
     """Train on every text of the column `text`, each in one of ROUNDS rounds.
 
@@ -148,8 +154,9 @@ def train(rows: DataFrame, classes: np.ndarray) -> MaskedModel:
 
             for batch in batches:
                 for text in batch.column(0):
-                    labels = classes[cells.of(text.as_py())]
-                    places = np.arange(len(labels) % MASKED, len(labels), MASKED)
+                    content = text.as_py()
+                    labels = classes[cells.of(content)]
+                    places = masked_places(content, len(labels))
                     if len(places):
                         waiting.append((own._around(labels, places), labels[places]))
                     step(8 * BATCH)

@@ -266,6 +266,14 @@ def test_masked_model_prefers_learned_order(spark):
     assert got.log_likelihood[440:].eq(0).all() and got.per_word[440:].isna().all()
 
 
+def test_short_texts_and_both_ends_are_learned(spark):
+    places = [masked_model.masked_places(b"%d" % k, 20) for k in range(200)]
+    assert set(np.concatenate(places).tolist()) == set(range(20))
+    texts = [(f"{a} {b} {a}".encode(),) for a in WORDS[:6] for b in WORDS[:6]]
+    model = masked_model.train(spark.createDataFrame(texts, "text binary"), masked_model.classes_of(np.zeros(masked_model.CELLS, np.int64)))
+    assert not np.allclose(model.weights, masked_model.MaskedModel(model.classes).weights)
+
+
 def test_chat_log_folds_and_round_trips(spark):
     # Made-up events; the texts hold the template's own marks.
     events = [
