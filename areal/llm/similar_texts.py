@@ -5,13 +5,16 @@ which every node samples shared tokens, so that alike sets reach a common node w
 probability and others part. Small nodes are compared by brute force. Several runs, with other
 samples, bring the chance of missing a pair below a bound. Groups found in this way are then
 compared exactly, on their whole sets.
+
+A line that very many texts hold makes a wide node. Most of its sets have enough small nodes
+besides, in which every text alike to them is found, and go no further. Only sets made mostly of
+such common tokens are split again, by tokens that most of the node lacks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +34,11 @@ TOKENS = 64
 BRANCHES = 2.0
 #: Sets of one node that one task compares with each other; larger nodes are split.
 BLOCK = 600
-#: A node whose sets agree in this share of tokens on average can't be split by sampling.
-DENSE = 0.4
-#: Tokens in which that agreement is measured, over all sets of the node.
-PLACES = 4
-#: Levels of the tree. Nodes of the last one are compared whole, whatever their size.
+#: Tokens that a wide node samples from a set on average: more, as a path must go on at every level.
+CHILDREN = 3.0
+#: A node can't be split by sampling if most of its sets hold the same tokens in this share of places.
+DENSE = 0.6
+#: Levels of the tree below the first samples. Nodes of the last one are compared whole, whatever their size.
 DEPTH = 12
 #: Rows that a task gets at a time.
 TASK_ROWS = 20_000
@@ -48,20 +51,18 @@ def least_agreeing(similarity: float, recall: float) -> int:
     return int(np.searchsorted(shares, (1 - recall) / 4, side="right"))
 
 
-def runs_for(similarity: float, recall: float, levels: int) -> int:
-    """Runs after which at most half of the allowed misses are left, if every node above the last of `levels` is split.
+def runs_for(similarity: float, recall: float) -> int:
+    """Runs after which at most half of the allowed misses are left.
 
-    A pair with n common tokens shares a path down to a level if one of the n is sampled and
-    the path goes on below it. Pairs with too few common tokens count as missed.
+    A pair with n common tokens meets in a run if one of the n is sampled. Pairs with too few
+    common tokens count as missed.
     """
     share, common = _agreement(similarity), np.arange(TOKENS + 1)
-    met = np.ones(TOKENS + 1)
-    for _ in range(levels):
-        met = 1 - (1 - BRANCHES / TOKENS * met) ** common
+    apart = (1 - BRANCHES / TOKENS) ** common
     least, runs = least_agreeing(similarity, recall), 1
     if not least:
         raise ValueError("similarity is too low, or recall too high, for this number of tokens")
-    while share[:least].sum() + (share * (1 - met) ** runs)[least:].sum() > (1 - recall) / 2:
+    while share[:least].sum() + (share * apart**runs)[least:].sum() > (1 - recall) / 2:
         runs += 1
     return runs
 
@@ -120,7 +121,7 @@ def alike_texts(records: DataFrame, keep: dict[str, Column], doc_id: Column, tex
     the class), n_links (other rows linked to this one) and leader (true for one row of each
     class: the lowest id, of repeated ids one). A text without words, or null, is alone.
     """
-    runs, all_runs = runs_for(similarity, recall, 1), runs_for(similarity, recall, DEPTH)
+    runs = runs_for(similarity, recall)
 
     def start() -> Callable[[bytes], tuple]:
         hashes = _WordHashes()
@@ -141,7 +142,7 @@ def alike_texts(records: DataFrame, keep: dict[str, Column], doc_id: Column, tex
     firsts = F.min(F.struct("id", "row")).alias("first")
     sets = rows.where("digest is not null").groupBy("digest").agg(firsts, F.count("*").alias("copies"), F.first("tokens").alias("tokens"), F.first("nodes").alias("nodes"))
     sets = written(sets.select(F.col("first.row").alias("set"), F.col("first.id").alias("id"), "digest", "copies", "tokens", "nodes"), "distinct-sets")
-    groups = connected_components(_likely_links(sets, range(runs, all_runs), least_agreeing(similarity, recall) / TOKENS))
+    groups = connected_components(_likely_links(sets, similarity, recall))
     members = groups.withColumnRenamed("node", "set").join(sets.drop("tokens", "nodes"), "set")
     exact = written(_exact_links(records, doc_id, text, members, similarity), "exact-links")
     classes = connected_components(exact.select(F.col("set").alias("a"), F.col("other").alias("b")))
@@ -158,53 +159,71 @@ def _by_row(rows: DataFrame, found: DataFrame) -> DataFrame:
     return joined.join(leaders, "label").select("kept.*", F.col("first.id").alias("class_id"), n_links.alias("n_links"), (F.col("row") == F.col("first.row")).alias("leader"))
 
 
-def _likely_links(sets: DataFrame, more_runs: range, likely: float) -> DataFrame:
-    """Links (a, b) between sets that meet in a node and agree in a share of `likely` of their tokens.
-
-    Each split loses some pairs, so the sets of wide nodes take part in more runs.
-    """
-    entered = sets.select("set", F.explode("nodes").alias("node"))
+def _likely_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Links (a, b) between sets that meet in a node and agree in most of their tokens."""
+    alike = _agreeing(least_agreeing(similarity, recall) / TOKENS)
+    entered = sets.select("set", F.size("nodes").alias("entered"), F.explode("nodes").alias("node"))
     found = None
-    for level in range(1, DEPTH + 1):
+    for level in range(DEPTH + 1):
         counts = entered.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        met = written(entered.join(counts, "node").join(sets.select("set", "tokens"), "set"), "tree-nodes")
-        wide = _splittable(met) if level < DEPTH else None
-        here = met.join(wide, "node", "left_anti") if wide else met
-        links = written(_compared(here.withColumn("weight", F.lit(0)), "node", "tokens", _agreeing(likely)), "likely-links").select(F.col("set").alias("a"), F.col("other").alias("b"))
+        met = written(entered.join(counts, "node"), "tree-nodes")
+        wide = met.where(F.col("size") > BLOCK)
+        if level == 0:
+            wide = wide.join(_unsettled(wide, similarity, recall), "set")
+            here, split = met.where(F.col("size") <= BLOCK), wide.select("set", "entered", "node")
+        else:
+            common = written(_common_tokens(wide.join(sets.select("set", "tokens"), "set")), "wide-nodes")
+            whole = common.where("dense") if level < DEPTH else common
+            here = met.where(F.col("size") <= BLOCK).unionByName(met.join(whole.select("node"), "node"))
+            split = met.join(common.join(whole.select("node"), "node", "left_anti"), "node")
+        here = here.join(sets.select("set", "tokens"), "set").withColumn("weight", F.lit(0))
+        links = written(_compared(here, "node", "tokens", alike), "likely-links").select(F.col("set").alias("a"), F.col("other").alias("b"))
         found = links if found is None else found.union(links)
-        if not wide:
+        if split.isEmpty():
             break
-        split = met.join(wide, "node").select("set", "node", "tokens")
-        if level == 1 and more_runs:
-            roots = F.explode(F.array(*[F.lit(2 * run).cast("long") for run in more_runs])).alias("node")
-            split = split.union(split.dropDuplicates(["set"]).select("set", roots, "tokens"))
-        entered = _children(split)
+        entered = split if level == 0 else _children(split.join(sets.select("set", "tokens"), "set"))
     return found
 
 
-def _splittable(met: DataFrame) -> DataFrame | None:
-    """Nodes with more than a block of sets that differ in most tokens."""
-    large = met.where(F.col("size") > BLOCK)
-    if large.isEmpty():
-        return None
-    places = range(0, TOKENS, TOKENS // PLACES)
-    equal = reduce(DataFrame.union, [large.groupBy("node", "size", F.substring("tokens", 4 * k + 1, 4)).count() for k in places])
-    agree = equal.groupBy("node", "size").agg(F.sum(F.col("count") * F.col("count")).alias("pairs"))
-    wide = written(agree.where(F.col("pairs") < DENSE * PLACES * F.col("size") * F.col("size")).select("node"), "wide-nodes")
-    return None if wide.isEmpty() else wide
+def _unsettled(wide: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Sets that entered too few small nodes to have met there with everything alike to them.
+
+    A pair differs in a share of 1 - similarity of all places. At worst all of these are among
+    the set's small nodes, which then miss the pair with the chance computed here.
+    """
+    small = F.col("entered") - F.col("wide")
+    missed = F.pow(F.least(F.lit(1.0), (1 - similarity) * F.col("entered") / small), small)
+    counts = wide.groupBy("set", "entered").agg(F.count("*").alias("wide"))
+    return counts.where((small == 0) | (missed > 1 - recall)).select("set")
+
+
+def _common_tokens(members: DataFrame) -> DataFrame:
+    """For each node (rows set, node, size, tokens) the tokens that most of its sets hold, by place, and whether it is dense."""
+    places = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda k: F.substring("tokens", 4 * k + 1, 4)))
+    held = members.select("node", "size", places.alias("place", "token")).where(F.col("token") != F.lit(bytes(4)))
+    counts = held.groupBy("node", "size", "place", "token").count()
+    filled = counts.groupBy("node").agg(
+        F.collect_list(F.when(F.col("count") > F.col("size") / 2, F.struct("place", "token"))).alias("common"),
+        F.sum(F.when(F.col("count") > F.col("size") / 2, F.col("count"))).alias("shared"),
+        F.sum("count").alias("all"),
+    )
+    return filled.select("node", F.col("common.place").alias("places"), F.coalesce(F.col("shared") >= DENSE * F.col("all"), F.lit(False)).alias("dense"))
 
 
 def _children(rows: DataFrame) -> DataFrame:
-    """Send the sets of wide nodes on, each to the children that its node samples."""
+    """Send the sets of wide nodes on, each to the children that its node samples from the places without a common token."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, tokens = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            below = [sampled(np.frombuffer(t, np.uint32), n & 0xFFFFFFFF) for n, t in zip(nodes, tokens, strict=True)]
+            below = []
+            for node, held, places in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)), strict=True):
+                tokens = np.frombuffer(held, np.uint32).copy()
+                tokens[places] = 0
+                below.append(sampled(tokens, node & 0xFFFFFFFF, CHILDREN))
             sets = np.repeat(batch.column(0).to_numpy(), [len(x) for x in below])
             yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(np.concatenate([np.empty(0, np.int64), *below]))], names=["set", "node"])
 
-    return rows.select("set", "node", "tokens").mapInArrow(run, "set long, node long")
+    return rows.select("set", "node", "tokens", "places").mapInArrow(run, "set long, node long")
 
 
 def _agreeing(likely: float) -> Callable[[list[bytes], list[bytes]], np.ndarray]:

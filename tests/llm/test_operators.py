@@ -226,6 +226,16 @@ def test_recall_holds_below_wide_nodes(spark, monkeypatch):
     assert missed_links(spark, pooled_pairs(500)) == 0
 
 
+def test_a_line_in_every_text_hides_no_links(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK", 20)
+    rng = random.Random(15)
+    line, group, texts = sentence(rng, 25), sentence(rng, 120), []
+    for _ in range(150):
+        own = sentence(rng, 30)
+        texts += [f"{line}\n{own}", f"{line}\n{own} {sentence(rng, 2)}", f"{line}\n{group} {sentence(rng, 6)}"]
+    assert missed_links(spark, list(enumerate(texts))) == 0
+
+
 def test_repeats_are_cut_with_their_places(docs):
     got = repeated_passages.remove_repeats(docs, {"doc_id": F.col("doc_id"), "text": F.col("text")}, F.col("doc_id"), F.col("text"))
     rows = {x.doc_id: x for x in got.where("doc_id is not null").collect()}
