@@ -1,7 +1,7 @@
 """Token ids in files of independent zstandard frames with a seek table at the end.
 
 A file holds one frame for each document, then two skippable frames, which decoders pass over:
-the document ids (signed 64-bit), and the seek table of zstandard's seekable format (compressed
+the document ids (signed 64-bit) with the width of a token id in bytes, and the seek table of zstandard's seekable format (compressed
 size, size and checksum of each frame). So a reader opens the end of a file and then fetches
 and checks only the documents it wants, and any zstandard tool can unpack the whole. Ids are
 little-endian, in 16 bits if the vocabulary allows, else in 32.
@@ -36,6 +36,8 @@ IDS_FRAME, SEEK_FRAME = 0x184D2A50, 0x184D2A5E
 HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
+#: Made-up text with many kinds of white space: encoded word by word it shows whether a tokenizer joins across spaces.
+SPACED = "Ab cd  Ef\n\ngh.\t3 x's ! é\r\n(a) "
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_200_000
 
@@ -58,12 +60,29 @@ class Letters(dict):
         return self[code]
 
 
+class Endings(dict):
+    """Whether a tokenizer parts each character from punctuation that follows it.
+
+    Some letters turn into a letter and a mark, and the mark joins the punctuation.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, last: str) -> bool:
+        pieces = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(f"{last}.")) if self.normalizer and self.splitter else []
+        self[last] = last.isalnum() and len(pieces) > 1 and pieces[-1][0] == "."
+        return self[last]
+
+
 class WordIds(dict):
     """The bytes of each word's ids, worked out when a word is first looked up."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, Letters(tokenizer)
+        self.endings = Endings(tokenizer)
         self.code = "H" if tokenizer.get_vocab_size() <= 2**16 else "I"
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
@@ -73,7 +92,7 @@ class WordIds(dict):
         core = text.rstrip(string.punctuation)
         if " " not in piece:
             ids = array(self.code, [t.id for t in self.model.tokenize(piece)]).tobytes()
-        elif core != text and core[-1:].isalnum() and not any(x in text for x in self.special):
+        elif core != text and core and self.endings[core[-1]] and not any(x in text for x in self.special):
             ids = self[core.encode()] + self[text[len(core) :].encode()]
         else:
             ids = array(self.code, self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -82,11 +101,10 @@ class WordIds(dict):
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that joins no characters across white space or before final punctuation.
+    """Encodes texts as the tokenizer does, at a fraction of the time if it ignores white space.
 
-    Each distinct word between ASCII white space is encoded once, apart from the punctuation
-    that ends it, and then remembered. That gives the ids of the whole text at a fraction of
-    the time.
+    Then each distinct word between ASCII white space is encoded once, apart from the punctuation
+    that ends it, and remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
@@ -95,8 +113,14 @@ class WordEncoder:
         self.kind = np.dtype(self.known.code)
         self.special = [x.encode() for x in self.known.special]
         self.folds = self.known[b"A"] == self.known[b"a"]
+        self.by_word = self._whole(SPACED) == b"".join(self._whole(x) for x in SPACED.split())
+
+    def _whole(self, text: str) -> bytes:
+        return array(self.known.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
+        if not self.by_word:
+            return self._whole(text.decode())
         folded = text.lower() if self.folds else text
         if not any(x in folded for x in self.special):
             text = folded
@@ -110,8 +134,8 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def pack(documents: Iterable[tuple[int, bytes]], write: Callable[[bytes], object]) -> int:
-    """Write documents (id and the bytes of its token ids) as one file; returns how many there were."""
+def pack(documents: Iterable[tuple[int, bytes]], width: int, write: Callable[[bytes], object]) -> int:
+    """Write documents (id and the bytes of its token ids, `width` for each) as one file; returns how many there were."""
     compressor = zstandard.ZstdCompressor(level=3)
     ids, entries = [], []
     for doc_id, content in documents:
@@ -119,7 +143,7 @@ def pack(documents: Iterable[tuple[int, bytes]], write: Callable[[bytes], object
         write(frame)
         ids.append(doc_id)
         entries.append((len(frame), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
-    held, table = np.array(ids, "<i8").tobytes(), np.array(entries, ENTRY).tobytes()
+    held, table = np.array(ids, "<i8").tobytes() + bytes([width]), np.array(entries, ENTRY).tobytes()
     write(struct.pack("<II", IDS_FRAME, len(held)) + held)
     write(struct.pack("<II", SEEK_FRAME, len(table) + FOOTER.size) + table + FOOTER.pack(len(ids), HAS_CHECKSUMS, SEEK_MAGIC))
     return len(ids)
@@ -128,15 +152,16 @@ def pack(documents: Iterable[tuple[int, bytes]], write: Callable[[bytes], object
 class TokenFile:
     """Reads documents out of one file; `source` can seek and read."""
 
-    def __init__(self, source, size: int, kind: str = "<u2"):
-        self.source, self.kind = source, kind
+    def __init__(self, source, size: int):
+        self.source = source
         source.seek(size - FOOTER.size)
         count, _, magic = FOOTER.unpack(source.read(FOOTER.size))
         if magic != SEEK_MAGIC:
             raise ValueError("the file has no seek table")
         table = count * ENTRY.itemsize
-        source.seek(size - FOOTER.size - table - 8 - 8 * count)
+        source.seek(size - FOOTER.size - table - 8 - 8 * count - 1)
         self.doc_ids = np.frombuffer(source.read(8 * count), "<i8")
+        self.kind = f"<u{source.read(1)[0]}"
         source.seek(size - FOOTER.size - table)
         self.entries = np.frombuffer(source.read(table), ENTRY)
         self.offsets = np.cumsum(self.entries["packed"], dtype=np.int64) - self.entries["packed"]
@@ -157,7 +182,8 @@ def write_token_files(records: DataFrame, doc_id: Column, text: Column, tokenize
     Each task writes one file under a name of its own, so a task that runs twice does no harm:
     the returned table lists the files that count. Columns: part (long, in the documents'
     order), path, n_docs, n_tokens. Null texts count as empty; an id that repeats is stored as
-    often as it occurs; rows without an id come first, as the lowest id there is.
+    often as it occurs; rows without an id come first, as the lowest id there is. A very long
+    text is one frame. An empty table has no files.
     """
     lowest = F.lit(-(2**63)).cast("long")
     rows = records.select(F.coalesce(doc_id.cast("long"), lowest).alias("doc_id"), F.coalesce(text.cast("binary"), F.lit(b"")).alias("text"))
@@ -184,14 +210,14 @@ def write_token_files(records: DataFrame, doc_id: Column, text: Column, tokenize
         store.create_dir(base, recursive=True)
         path = f"part-{part:06d}-{uuid4().hex}.zst"
         with store.open_output_stream(f"{base}/{path}", compression=None) as out:
-            count = pack(encoded(), out.write)
+            count = pack(encoded(), encoder.kind.itemsize, out.write)
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [f"{folder}/{path}"], "n_docs": [count], "n_tokens": [total]})
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return written(ordered.mapInArrow(run, "part long, path string, n_docs long, n_tokens long"), "token-files")
 
 
-def read_token_files(files: DataFrame, kind: str = "<u2") -> DataFrame:
+def read_token_files(files: DataFrame) -> DataFrame:
     """Read the files of `write_token_files` back: doc_id, start, n_tokens and ids_crc32 of each document.
 
     `start` counts the ids of all documents before it, and the checksum is of 32-bit ids.
@@ -203,7 +229,7 @@ def read_token_files(files: DataFrame, kind: str = "<u2") -> DataFrame:
         for path, start in ((p.as_py(), s.as_py()) for b in batches for p, s in zip(*b.columns, strict=True)):
             store, base = fs.FileSystem.from_uri(path)
             with store.open_input_file(base) as source:
-                file = TokenFile(source, source.size(), kind)
+                file = TokenFile(source, source.size())
                 counts, sums = [], []
                 for place in range(len(file.doc_ids)):
                     ids = file.tokens(place)

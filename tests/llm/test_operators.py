@@ -126,8 +126,27 @@ def test_test_items_are_cut_from_texts(spark, docs, monkeypatch):
     assert decontaminate.find_test_items(table, {"doc_id": F.col("doc_id")}, F.col("text"), items.limit(0), F.col("item_id"), F.col("text")).agg(F.sum("n_hit")).first()[0] == 0
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def test_random_characters_encode_like_whole_texts():
+    encoder, whole = token_files.WordEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    rng = random.Random(16)
+    # Made-up words from many scripts: composed letters that split, marks, conjoining letters, digits, punctuation.
+    ranges = [(0x41, 0x7B), (0xC0, 0x250), (0x300, 0x370), (0x370, 0x3FF), (0x400, 0x460), (0x5D0, 0x5EB), (0x620, 0x670), (0x900, 0x980), (0x958, 0x960), (0x9DC, 0x9E0), (0xE01, 0xE3B)]
+    ranges += [(0x1100, 0x1200), (0x1E00, 0x2000), (0x2000, 0x2070), (0x2150, 0x2190), (0x3041, 0x3100), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0xFB1D, 0xFB50), (0x1D400, 0x1D500), (0x130, 0x131)]
+    for _ in range(6000):
+        letters = ranges[rng.randrange(len(ranges))]
+        words = ["".join(chr(rng.randrange(*(letters if rng.random() < 0.8 else rng.choice(ranges)))) for _ in range(rng.randint(1, 5))) + rng.choice(["", "", ",", ".", "!?", "'", ")"]) for _ in range(4)]
+        text = rng.choice([" ", "\n", "  "]).join(words)
+        assert np.frombuffer(encoder.encode(text.encode()), encoder.kind).tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_tokenizers_that_join_across_spaces_get_whole_texts():
+    encoder, whole = token_files.WordEncoder(tokenizer_file("byte_bpe_50k.json")), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for text in ("Two  words, and\n\nmore.", "", " x"):
+        assert np.frombuffer(encoder.encode(text.encode()), encoder.kind).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_words_encode_like_whole_texts():
@@ -143,7 +162,7 @@ def test_words_encode_like_whole_texts():
 def test_token_file_finds_single_documents():
     contents = [(5, b"\1\0\2\0"), (-1, b""), (9, b"\7\0" * 5000)]
     file = io.BytesIO()
-    assert token_files.pack(contents, file.write) == 3
+    assert token_files.pack(contents, 2, file.write) == 3
     read = token_files.TokenFile(file, len(file.getvalue()))
     assert read.doc_ids.tolist() == [5, -1, 9] and read.tokens(2).tolist() == [7] * 5000 and read.tokens(1).tolist() == []
     broken = bytearray(file.getvalue())
@@ -152,6 +171,9 @@ def test_token_file_finds_single_documents():
     with pytest.raises(ValueError):
         read.tokens(0)
     assert len(broken) < 300
+    wide = io.BytesIO()
+    token_files.pack([(1, b"\1\0\1\0")], 4, wide.write)
+    assert token_files.TokenFile(wide, len(wide.getvalue())).tokens(0).tolist() == [65537]
 
 
 def test_token_files_round_trip(docs):
