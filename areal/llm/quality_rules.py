@@ -1,7 +1,12 @@
-"""Quality rules that vote or abstain, weighed by how accurate each proves over the corpus."""
+"""Quality rules that vote or abstain, weighed by how accurate each proves over the corpus.
+
+Most rules look for one kind of fault: they vote bad where they find it and else abstain, so a
+text full of symbols isn't excused by its lack of repeated lines. Only plain words speak for a text.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -19,17 +24,20 @@ MAX_REPEATED_PERCENT = 30
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Each rule: what it measures, up to (or from) where it votes good, beyond where it votes bad.
-#: Between the two bounds it abstains, as it does where the measure has no value.
-RULES: dict[str, tuple[float, float]] = {
-    "symbol_share": (0.01, 0.04),
-    "capital_share": (0.15, 0.4),
-    "repeated_line_share": (0.1, 0.4),
-    "repeated_word_share": (0.05, 0.2),
-    "commonest_word_share": (0.15, 0.3),
-    "mean_word_length": (12.0, 20.0),
-    "shortness": (1 / 40, 1 / 15),
-    "exclamation_share": (0.03, 0.15),
+#: A word of letters with at most the first one a capital, or a number, in its usual punctuation.
+PLAIN_WORD = re.compile(rb"""[('"]*(?:[A-Za-z\x80-\xff][a-z\x80-\xff'-]*|[0-9][0-9.,:/%-]*)[.,;:!?)'"]*""")
+
+#: Each rule: what it measures, up to which value it votes good (if ever), beyond which it votes bad.
+#: Else it abstains, as it does where the measure has no value.
+RULES: dict[str, tuple[float | None, float]] = {
+    "odd_word_share": (0.15, 0.5),
+    "symbol_share": (None, 0.04),
+    "capital_share": (None, 0.4),
+    "repeated_line_share": (None, 0.4),
+    "repeated_word_share": (None, 0.2),
+    "commonest_word_share": (None, 0.3),
+    "mean_word_length": (None, 20.0),
+    "exclamation_share": (None, 0.15),
 }
 
 
@@ -55,25 +63,27 @@ def _measure(text: bytes) -> tuple:
     repeated_words = count_repeated_words(words)
     counts = (n, chars, symbols, repeated_lines, repeated_words)
     if not n:
-        return (*counts, [0] * (len(RULES) - 2) + [-1, 0])
+        return (*counts, [0] * len(RULES))
     letters = joined.translate(None, b"0123456789.,;:!?'\"()-" + SYMBOLS)
     capitals = len(letters) - len(letters.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     numbered = np.unique(np.fromiter(map(hash, words), np.int64, n), return_counts=True)[1]
     measures = {
+        "odd_word_share": 1 - sum(map(bool, map(PLAIN_WORD.fullmatch, words))) / n,
         "symbol_share": symbols / chars,
         "capital_share": capitals / max(1, len(letters)),
         "repeated_line_share": repeated_lines / len(lines) if len(lines) > 2 else None,
         "repeated_word_share": repeated_words / n,
         "commonest_word_share": int(numbered.max()) / n if n >= MIN_WORDS else None,
         "mean_word_length": chars / n,
-        "shortness": 1 / n,
         "exclamation_share": text.count(b"!") / n,
     }
     return (*counts, [_vote(measures[rule], *bounds) for rule, bounds in RULES.items()])
 
 
-def _vote(value: float | None, good: float, bad: float) -> int:
-    return 0 if value is None else 1 if value <= good else -1 if value > bad else 0
+def _vote(value: float | None, good: float | None, bad: float) -> int:
+    if value is None:
+        return 0
+    return -1 if value > bad else int(good is not None and value <= good)
 
 
 def rule_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -81,31 +91,26 @@ def rule_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) ->
 
     `votes` has a row for each pattern and a column for each rule (1 good, -1 bad, 0 abstains),
     `counts` the number of documents with each. Returns the posterior probability of good for
-    each pattern, and the accuracies: for each rule how often its vote is good on good documents
-    and bad on bad ones. A rule may miss most bad documents, as each looks for one kind of
-    fault, but it votes bad on bad documents at least as often as on good ones. This and the
-    start, in which any bad vote counts against a document, fix which group is the good one.
+    each pattern and each rule's accuracy: how often it is right where it votes. Abstaining is
+    no evidence. A rule gains weight where others agree with it and loses weight where they
+    don't. In the start any bad vote counts against a document, which fixes the good group.
     """
     good = np.where((votes == -1).any(axis=1), 0.1, 0.95)
-    accuracy = np.full((2, votes.shape[1]), 0.5)
     for _ in range(rounds):
-        for side, (weight, vote) in enumerate(((good * counts, 1), ((1 - good) * counts, -1))):
-            right, cast = weight @ (votes == vote), weight @ (votes != 0)
-            accuracy[side] = np.clip((right + 1) / (cast + 2), 0.001, 0.999)
-        accuracy[1] = np.maximum(accuracy[1], 1 - accuracy[0])
-        prior = np.clip((good @ counts + 1) / (counts.sum() + 2), 0.05, 0.95)
-        for_good = np.log(prior) + (votes == 1) @ np.log(accuracy[0]) + (votes == -1) @ np.log(1 - accuracy[0])
-        for_bad = np.log(1 - prior) + (votes == -1) @ np.log(accuracy[1]) + (votes == 1) @ np.log(1 - accuracy[1])
-        good = 1 / (1 + np.exp(np.clip(for_bad - for_good, -500, 500)))
+        right = (good * counts) @ (votes == 1) + ((1 - good) * counts) @ (votes == -1)
+        accuracy = np.clip((right + 0.9) / (counts @ (votes != 0) + 1), 0.001, 0.999)
+        good = 1 / (1 + np.exp(-votes @ np.log(accuracy / (1 - accuracy))))
     return good, accuracy
 
 
 def judge_quality(records: DataFrame, keep: dict[str, Column], text: Column) -> DataFrame:
     """Counts, the base rules' verdict and the probability that a text is good.
 
-    The rules' votes form at most 3 ** len(RULES) patterns. Their counts over the whole corpus
+    The rules' votes form at most 2 * 2 ** len(RULES) patterns. Their counts over the whole corpus
     go to the driver, which estimates the rules' accuracies; each document then gets the
-    probability of its pattern. Null and empty texts have no words and fail the base rules.
+    probability of its pattern. Null and empty texts have no words and fail the base rules. Texts
+    of any length are measured whole, repeated rows are judged alike, and an empty table gives an
+    empty one.
     Returns the columns of `keep`, COUNTS, base_failed, probability and kept.
     """
     fields = StructType([*[StructField(name, LongType()) for name in COUNTS], StructField("votes", ArrayType(ByteType()))])

@@ -86,6 +86,16 @@ def test_rules_count_and_judge(docs):
     assert got.loc[0, "kept"] and got.loc[14, "n_words"] == 30_000
 
 
+def test_votes_reject_faulty_texts_and_keep_good_ones(spark):
+    rng = random.Random(17)
+    # Made-up faults: symbols after every word, a bar between words, shouting.
+    faults = [lambda t: t.replace(" ", "*** "), lambda t: t.replace(" ", " | "), str.upper]
+    rows = [(k, faults[k % 3](sentence(rng, 60)) if k % 10 == 0 else "\n".join(sentence(rng, 12) for _ in range(5))) for k in range(600)]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), {"doc_id": F.col("doc_id")}, F.col("text")).toPandas()
+    assert not got.base_failed.any() and (got.kept == (got.doc_id % 10 != 0)).all()
+    assert quality_rules.judge_quality(spark.createDataFrame([], "text string"), {"own": F.lit(1)}, F.col("text")).isEmpty()
+
+
 def test_repeated_words_against_brute_force():
     rng = random.Random(3)
     for _ in range(200):
