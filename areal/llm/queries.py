@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from areal.llm.decontaminate import find_test_items
 from areal.llm.kd_shards import kd_shards
+from areal.llm.license_scan import find_licenses
 from areal.llm.masked_model import score_texts
 from areal.llm.mixing import count_words, mix_sources
 from areal.llm.preference_ranking import score_quality
@@ -113,3 +114,20 @@ def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def score_fluency(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pseudo-likelihood under a network trained on all documents."""
     return score_texts(_table(spark, root, "documents"), {"doc_id": F.col("doc_id")}, F.col("text"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices of every document: how many places, the first and last, and all labels."""
+    found = find_licenses(_table(spark, root, "documents"), {"doc_id": F.col("doc_id")}, F.col("text"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    base = F.col("phrases.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").cast("long").alias("first_word"),
+        F.array_max("phrases.word").cast("long").alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.concat(base, "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"),
+    )
