@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from areal.functions.tables import literal_table
 from areal.operators import boundary_changes, catalog, checks, coverage, factors
-from areal.operators import known_values, maps, panel, profile, rollup, spatial
+from areal.operators import known_values, maps, margins, overlap, panel, profile
+from areal.operators import rollup, spatial
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
 from areal.plans.materialize import shared_table, table_location, write_table
@@ -64,6 +65,11 @@ def point_in_polygon_join(spark: SparkSession, root: str) -> DataFrame:
     return shared_table(spark, root, "tract_regions", build)
 
 
+def tract_region_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Area that each tract shares with each region, per boundary year."""
+    return overlap.tract_region_overlap(_t(spark, root, "tract_shapes"), scan_boundaries(spark, root))
+
+
 def reproject_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Boundaries in longitude and latitude degrees."""
     return spatial.reproject_boundaries(scan_boundaries(spark, root))
@@ -560,6 +566,20 @@ def region_survey_rollup(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(by_county.select(F.lit("county").alias("geography"), "*")))
 
 
+def estimate_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Survey-based region rates and incomes, each with its own margin of error."""
+    acs, keys = _t(spark, root, "acs_estimates"), ["coc_number", "year"]
+    rates = region_populations(spark, root).join(region_rent_burden(spark, root), keys, "full")
+    rates = rates.join(region_vacancy(spark, root), keys, "full").join(region_program_use(spark, root), keys, "full")
+    by_tract = margins.rate_margins(
+        build_tract_crosswalk(spark, root), tract_survey(spark, root),
+        margins.margin_table(acs, "tract", survey.TRACT_CODES), rates)
+    by_county = margins.mean_margins(
+        build_county_crosswalk(spark, root), county_survey(spark, root),
+        margins.margin_table(acs, "county", survey.COUNTY_CODES), region_income(spark, root))
+    return by_tract.unionByName(by_county)
+
+
 # Boundaries over time and coverage ------------------------------------------------------
 
 def region_boundary_changes(spark: SparkSession, root: str) -> DataFrame:
