@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areal.functions.tables import literal_table
 from areal.operators import boundary_changes, catalog, checks, coverage, factors
-from areal.operators import known_values, maps, margins, overlap, panel, profile
+from areal.operators import known_values, maps, margins, neighbours, overlap, panel, profile
 from areal.operators import rollup, spatial
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
@@ -70,6 +70,13 @@ def tract_region_overlap(spark: SparkSession, root: str) -> DataFrame:
     return overlap.tract_region_overlap(_t(spark, root, "tract_shapes"), scan_boundaries(spark, root))
 
 
+def region_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Regions that touch or overlap in each boundary year, with the length of their common border."""
+    ensure_checkpoint_dir(spark)
+    return shared_table(spark, root, "region_neighbours",
+                        lambda: neighbours.region_neighbours(scan_boundaries(spark, root)))
+
+
 def reproject_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Boundaries in longitude and latitude degrees."""
     return spatial.reproject_boundaries(scan_boundaries(spark, root))
