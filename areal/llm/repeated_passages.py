@@ -20,7 +20,9 @@ ENDS = ".!?\u3002\uff01\uff1f\uff61\u0964\u061f\u06d4\u1362\u17d4\u104b"
 #: A unit ends with its line or after such marks.
 UNIT = re.compile(f"[^\n{ENDS}]+[{ENDS}]*")
 #: Fewer words repeat by chance. Shorter units count as repeats together with their neighbours.
-MIN_WORDS = 6
+MIN_WORDS = 20
+#: A unit of fewer words, such as a name or date between two cut passages, goes if it is repeated too.
+SHORT = 6
 #: Writing without spaces, by the number of characters that count as a word.
 UNSPACED = {2: re.compile("[\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]"), 4: re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff]")}
 
@@ -49,23 +51,25 @@ def split_units(text: str) -> list[tuple[int, int, float, int]]:
     return units
 
 
-def find_runs(units: list[tuple[int, int, float, int]]) -> set[tuple[int, int, int]]:
+def find_runs(units: list[tuple[int, int, float, int]], least: int = MIN_WORDS) -> set[tuple[int, int, int]]:
     """First unit, end and digest of each run of units that counts as a repeat if it occurs earlier.
 
-    A unit of MIN_WORDS or more is a run of its own. A shorter one is in the shortest runs of so
-    many words that begin and that end with it, and also alone, for find_cuts. So whatever passage of so many words two texts
-    share, each of its units is in a run that lies within the passage.
+    A unit of `least` words or more is a run of its own. A shorter one is in the shortest runs of
+    so many words that begin and that end with it. So whatever passage of so many words two texts
+    share, each of its units is in a run that lies within the passage. Units under SHORT words
+    are runs of their own too, for find_cuts.
     """
     totals = [0, *accumulate(n for _, _, n, _ in units)]
     runs = set()
     for k, (_, _, n, _) in enumerate(units):
-        runs.add((k, k + 1))
-        if n >= MIN_WORDS:
+        if n >= least or n < SHORT:
+            runs.add((k, k + 1))
+        if n >= least:
             continue
-        if totals[-1] - totals[k] >= MIN_WORDS:
-            runs.add((k, bisect_left(totals, totals[k] + MIN_WORDS)))
-        if totals[k + 1] >= MIN_WORDS:
-            runs.add((bisect_right(totals, totals[k + 1] - MIN_WORDS) - 1, k + 1))
+        if totals[-1] - totals[k] >= least:
+            runs.add((k, bisect_left(totals, totals[k] + least)))
+        if totals[k + 1] >= least:
+            runs.add((bisect_right(totals, totals[k + 1] - least) - 1, k + 1))
     return {(*run, digest) for run, digest in zip(runs, run_digests(units, runs), strict=True)}
 
 
@@ -77,13 +81,13 @@ def run_digests(units: list[tuple[int, int, float, int]], runs: Iterable[tuple[i
 def find_cuts(units: list[tuple[int, int, float, int]], repeated: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Places of the text's repeated runs, joined where they touch.
 
-    A short unit that is repeated alone goes only if fewer than MIN_WORDS words stand between
+    A short unit that is repeated alone goes only if fewer than SHORT words stand between
     the cuts on both sides of it.
     """
-    alone = {first for first, end in repeated if end == first + 1 and units[first][2] < MIN_WORDS}
+    alone = {first for first, end in repeated if end == first + 1 and units[first][2] < SHORT}
     gone = sorted({k for first, end in repeated if end > first + 1 or first not in alone for k in range(first, end)})
     for last, after in list(pairwise(gone)):
-        if sum(n for _, _, n, _ in units[last + 1 : after]) < MIN_WORDS:
+        if sum(n for _, _, n, _ in units[last + 1 : after]) < SHORT:
             gone.extend(alone.intersection(range(last + 1, after)))
     cuts: list[tuple[int, int]] = []
     before = None
@@ -97,20 +101,21 @@ def find_cuts(units: list[tuple[int, int, float, int]], repeated: list[tuple[int
     return cuts
 
 
-def remove_repeats(records: DataFrame, keep: dict[str, Column], rank: Column, text: Column) -> DataFrame:
+def remove_repeats(records: DataFrame, keep: dict[str, Column], rank: Column, text: Column, least: int = MIN_WORDS) -> DataFrame:
     """Keep each passage of whole sentences or lines where it occurs first, by rank and then by place, and cut it elsewhere.
 
-    A passage has MIN_WORDS words or more, in units of any length. The runs' digests are grouped over all documents, so one that stands in a third of them
-    still is one partial sum per task. The 64-bit digests of a trillion different units would
+    A passage has `least` words or more, in units of any length. The runs' digests are grouped
+    over all documents, so one that stands in a third of them still is one partial sum per task. The 64-bit digests of a trillion different units would
     mistake about one in forty million for another.
 
     Returns the columns of `keep`, text_kept, and removed: the cut spans as (start, end) in
     characters of the original text, from which every kept character's original place follows.
     Null texts stay null and have no runs; rows that repeat a rank and text count as one
-    document and keep the same runs; a null rank comes first.
+    document and keep the same runs; a null rank comes first. Texts of any length are cut as a
+    whole, and an empty table gives an empty one.
     """
     rows = records.select(F.struct(*[c.alias(name) for name, c in keep.items()]).alias("kept"), F.coalesce(rank.cast("long"), F.lit(-(2**63)).cast("long")).alias("rank"), text.alias("text"))
-    runs = _runs(rows)
+    runs = written(_runs(rows, least), "runs")
     firsts = runs.groupBy("digest").agg(F.min(F.struct("rank", "first")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
     repeated = written(firsts.select(F.col("digest").alias("of"), "earliest"), "repeated-runs")
     later = runs.join(repeated, F.col("digest") == F.col("of")).where(F.struct("rank", "first") != F.col("earliest"))
@@ -120,12 +125,12 @@ def remove_repeats(records: DataFrame, keep: dict[str, Column], rank: Column, te
     return _cut(joined.select("kept", "text", F.coalesce("spans", empty).alias("spans")))
 
 
-def _runs(rows: DataFrame) -> DataFrame:
+def _runs(rows: DataFrame, least: int) -> DataFrame:
     """One row for each run: rank of its text, first unit, end and digest."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(find_runs(split_units(text.as_py() or ""))) for text in batch.column(1)]
+            found = [list(find_runs(split_units(text.as_py() or ""), least)) for text in batch.column(1)]
             ranks = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
             flat = np.array([run for runs in found for run in runs], np.int64).reshape(-1, 3)
             kinds = (pa.int32(), pa.int32(), pa.int64())

@@ -278,9 +278,9 @@ def test_repeats_are_cut_with_their_places(docs):
         assert len(x.text_kept or "") + len(gone) == len(x.text or "")
 
 
-def kept_texts(spark, texts: list[str]) -> list[str]:
+def kept_texts(spark, texts: list[str], least: int = 6) -> list[str]:
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = repeated_passages.remove_repeats(rows, {"doc_id": F.col("doc_id")}, F.col("doc_id"), F.col("text"))
+    got = repeated_passages.remove_repeats(rows, {"doc_id": F.col("doc_id")}, F.col("doc_id"), F.col("text"), least)
     return [x.text_kept for x in got.orderBy("doc_id").collect()]
 
 
@@ -292,6 +292,26 @@ def test_passages_of_short_units_are_cut(spark):
     assert kept == [texts[0].split(), ["Closed", "on", "Mondays"], ["Tea", "Bread"], ["Ring.", "Ding."], [texts[4]], ["\u82b1\u843d\u3002"]]
 
 
+def test_cuts_against_brute_force(spark):
+    rng = random.Random(18)
+    # Made-up texts of single sentences, so that short ones repeat by chance and some passages are shared.
+    passages = [[sentence(rng, rng.randint(2, 12)) for _ in range(8)] for _ in range(4)]
+    pool = [sentence(rng, 7) for _ in range(15)]
+    texts = [[*rng.choices(pool, k=3), *(rng.choice(passages) if rng.random() < 0.5 else []), sentence(rng, 9), *rng.choices(pool, k=3)] for _ in range(60)]
+    seen, wanted = {}, []
+    for doc, units in enumerate(texts):
+        gone = set()
+        for first in range(len(units)):
+            for end in range(first + 1, len(units) + 1):
+                run = tuple(units[first:end])
+                if sum(len(u.split()) for u in run) >= 20 and seen.setdefault(run, (doc, first)) != (doc, first):
+                    gone |= set(range(first, end))
+        wanted.append([u for k, u in enumerate(units) if k not in gone])
+    kept = kept_texts(spark, ["\n".join(t) for t in texts], 20)
+    assert [[u for u in t.split("\n") if u.strip()] for t in kept] == wanted and sum(map(len, wanted)) < sum(map(len, texts))
+    assert kept_texts(spark, [pool[0], pool[0]], 20) == [pool[0]] * 2
+
+
 def test_short_units_between_cuts_stay_if_new(spark):
     above, below = "This page is part of the town archive", "Write to the office for a printed copy"
     texts = [f"{above}\nAnna Berg\n{below}", f"{above}\nCarl Dahl\n{below}", "Carl Dahl", f"{below}\nCarl Dahl\n{above}"]
