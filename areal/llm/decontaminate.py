@@ -6,9 +6,13 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areal.llm.storage import worker_address, written
+
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
 #: Words of test items that one automaton holds; more items take more passes over the documents.
@@ -138,16 +142,20 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def find_test_items(records: DataFrame, keep: dict[str, Column], text: Column, benchmark: DataFrame, item: Column, item_text: Column, clean: bool = False) -> DataFrame:
     """Find every window of ten words that a text shares with a test item.
 
-    Test items are dealt by hash to blocks of about AUTOMATON_WORDS words. Documents stream
-    through one automaton after another; each step follows the longest match that ends at the
-    current word. Returns the columns of `keep`, n_words, n_hit (words inside occurring
+    Test items are dealt by hash to blocks of about AUTOMATON_WORDS words and stored. Each task
+    reads the block of its pass, and results are stored between passes, so a task holds one
+    automaton at a time whatever the number of items. Each step through a document follows the
+    longest match that ends at the current word. Returns the columns of `keep`, n_words, n_hit (words inside occurring
     windows), items (sorted names, as strings) and, if `clean`, the text without those words.
     Null and empty texts have no words; null and wordless items match nothing; items without a
-    name share the name ''. Repeated items and documents count like any other.
+    name share the name ''. Repeated items and documents count like any other. Texts of any length
+    are searched whole; empty tables give no rows or no matches.
     """
     items = benchmark.select(F.coalesce(item.cast("string"), F.lit("")).alias("name"), item_text.cast("binary").alias("text")).where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.octet_length("text")).alias("bytes")).first().bytes or 0
     blocks = max(1, -(-size // (6 * AUTOMATON_WORDS)))
+    folder = worker_address(records.sparkSession, "test-items")
+    items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks))).repartition("block").write.partitionBy("block").parquet(folder)
     number = F.array().cast("array<int>")
     rows = records.select(
         F.struct(*[c.alias(name) for name, c in keep.items()]).alias("kept"),
@@ -158,21 +166,31 @@ def find_test_items(records: DataFrame, keep: dict[str, Column], text: Column, b
         F.array().cast("array<string>").alias("items"),
     )
     for block in range(blocks):
-        held = [(x.name, bytes(x.text)) for x in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()]
-        rows = _searched(rows, held, clean, block == blocks - 1)
+        last = block == blocks - 1
+        rows = _searched(rows, f"{folder}/block={block}", clean, last)
+        rows = rows if last else written(rows, "searched-texts")
     n_hit = F.aggregate(F.zip_with("ends", "starts", lambda end, start: (end - start).cast("long")), F.lit(0).cast("long"), lambda a, b: a + b)
     cleaned = [F.col("text").cast("string").alias("text_clean")] if clean else []
     return rows.select("kept.*", "n_words", n_hit.alias("n_hit"), F.array_sort("items").alias("items"), *cleaned)
 
 
-def _searched(rows: DataFrame, held: list[tuple[str, bytes]], clean: bool, last: bool) -> DataFrame:
-    """Add one block's matches; the last pass also drops or cleans the text."""
+def _read_items(folder: str) -> list[tuple[str, bytes]]:
+    """Names and texts of one stored block; none if it has no folder."""
+    store, path = fs.FileSystem.from_uri(folder)
+    if store.get_file_info(path).type == fs.FileType.NotFound:
+        return []
+    held = pq.read_table(path, columns=["name", "text"], filesystem=store, partitioning=None)
+    return list(zip(held["name"].to_pylist(), held["text"].to_pylist(), strict=True))
+
+
+def _searched(rows: DataFrame, items: str, clean: bool, last: bool) -> DataFrame:
+    """Add the matches of the test items in a folder; the last pass also drops or cleans the text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = SuffixAutomaton(held)
+        automaton = SuffixAutomaton(_read_items(items))
         for batch in batches:
             texts, counts, all_starts, all_ends, names = [], [], [], [], []
-            for text, starts, ends, items in zip(*(batch.column(k) for k in (1, 3, 4, 5)), strict=True):
+            for text, starts, ends, earlier in zip(*(batch.column(k) for k in (1, 3, 4, 5)), strict=True):
                 content = text.as_py()
                 words = split_words(content)
                 spans, found = automaton.matches(words)
@@ -181,7 +199,7 @@ def _searched(rows: DataFrame, held: list[tuple[str, bytes]], clean: bool, last:
                 counts.append(len(words))
                 all_starts.append([x for x, _ in spans])
                 all_ends.append([x for _, x in spans])
-                names.append(sorted(found.union(items.as_py())))
+                names.append(sorted(found.union(earlier.as_py())))
             kinds = (pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.string()))
             made = [pa.array(x, kind) for x, kind in zip((texts, counts, all_starts, all_ends, names), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=batch.schema.names)

@@ -24,6 +24,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid4().hex}"
 
 
+def worker_address(spark: SparkSession, name: str) -> str:
+    """A new path like `new_folder`, as a full address that Python workers can open."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, name))
+    address = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return address.replace("file:/", "file:///", 1) if address.startswith("file:/") and not address.startswith("file://") else address
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Store a table once and read it back, so that lost executors never repeat the work behind it."""
     path = new_folder(df.sparkSession, name)

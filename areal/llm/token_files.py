@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from areal.llm.storage import new_folder, written
+from areal.llm.storage import worker_address, written
 
 SEEK_MAGIC = 0x8F92EAB1
 IDS_FRAME, SEEK_FRAME = 0x184D2A50, 0x184D2A5E
@@ -245,8 +245,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
 
 def token_folder(records: DataFrame) -> str:
-    """A new folder for token files, as a full address that workers can open."""
-    spark = records.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "tokens"))
-    address = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    return address.replace("file:/", "file:///", 1) if address.startswith("file:/") and not address.startswith("file://") else address
+    """A new folder for token files."""
+    return worker_address(records.sparkSession, "tokens")
