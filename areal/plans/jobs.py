@@ -9,14 +9,15 @@ shared by every job that needs them.
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.functions.tables import literal_table
-from areal.operators import boundary_changes, catalog, checks, coverage, factors
+from areal.operators import as_of, boundary_changes, catalog, checks, coverage, factors
 from areal.operators import known_values, maps, margins, neighbours, overlap, panel, profile
-from areal.operators import rollup, spatial
+from areal.operators import rollup, spatial, trends
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
 from areal.plans.materialize import shared_table, table_location, write_table
@@ -107,7 +108,7 @@ def display_map(spark: SparkSession, root: str) -> DataFrame:
 def write_display_maps(spark: SparkSession, root: str, out_path: str | None = None
                        ) -> DataFrame:
     """Every year's display geometry stored partitioned by year; returns what was stored."""
-    out_path = out_path or table_location(spark, root, "display_maps")
+    out_path = out_path or f"{table_location(spark, root, 'display_maps')}-{uuid4().hex}"
     maps.write_display_maps(display_map(spark, root), out_path)
     return spark.read.parquet(out_path).select("coc_number", "coc_name", "year", "geometry")
 
@@ -182,6 +183,16 @@ def pit_counts_long(spark: SparkSession, root: str) -> DataFrame:
                         lambda: pit.pit_counts_long(_t(spark, root, "pit_cells")))
 
 
+def state_count_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Homeless counts per state and nation, with changes among regions counted in both years."""
+    return trends.state_count_trends(pit_counts_long(spark, root))
+
+
+def pit_counts_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Homelessness counts with one row per region and year and a column per category."""
+    return trends.counts_wide(pit_counts_long(spark, root))
+
+
 def region_categories(spark: SparkSession, root: str) -> DataFrame:
     """Region codes with their category, without territories."""
     return pit.region_categories(_t(spark, root, "pit_cells"))
@@ -331,6 +342,12 @@ def region_rent_index(spark: SparkSession, root: str) -> DataFrame:
 
 # Labour and evictions ------------------------------------------------------------------
 
+def rent_index_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Rent index per region for every year with rents, on the latest links and boundaries by then."""
+    return as_of.rent_index_as_of(build_tract_crosswalk(spark, root), tract_zip_crosswalk(spark, root),
+                                  zip_annual_rent(spark, root))
+
+
 def ingest_labour_series(spark: SparkSession, root: str) -> DataFrame:
     """County unemployment-rate lines from 2010 on."""
     return labour.ingest_labour_series(_t(spark, root, "laus_county"))
