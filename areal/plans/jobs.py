@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.functions.tables import literal_table
-from areal.operators import as_of, boundary_changes, catalog, checks, coverage, factors
+from areal.operators import as_of, boundary_changes, breaks, catalog, checks, coverage, factors
 from areal.operators import known_values, maps, margins, neighbours, overlap, panel, profile
 from areal.operators import rollup, spatial, trends
 from areal.operators import crosswalk as xw
@@ -203,6 +203,11 @@ def overall_counts(spark: SparkSession, root: str) -> DataFrame:
     return pit.overall_counts(pit_counts_long(spark, root))
 
 
+def count_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Years in which a region's homeless count moves to a new level."""
+    return breaks.count_breaks(overall_counts(spark, root))
+
+
 def region_homeless_rates(spark: SparkSession, root: str) -> DataFrame:
     """Homelessness rates per region and year; the flagship job."""
     return ind.region_homeless_rates(region_populations(spark, root),

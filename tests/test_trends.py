@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
+from areal.operators.breaks import level_starts
 from areal.plans import jobs
 
 
@@ -82,3 +86,43 @@ def test_display_maps_of_two_runs_stay_readable(spark, root):
     first, second = jobs.write_display_maps(spark, root), jobs.write_display_maps(spark, root)
     assert first.count() == second.count() > 0
     assert first.select("geometry").filter("geometry is not null").count() > 0
+
+
+def cheapest_cut(counts):
+    """The best of all cuts, by trying each."""
+    n = len(counts)
+    noise = sum((b - a) ** 2 for a, b in zip(counts, counts[1:])) / (n - 1) / 2 if n > 1 else 0
+    cuts = []
+    for k in range(n):
+        for inner in combinations(range(1, n), k):
+            edges = [0, *inner, n]
+            runs = [counts[a:b] for a, b in zip(edges, edges[1:])]
+            cost = sum(sum((x - sum(r) / len(r)) ** 2 for x in r) for r in runs) + 3 * noise * math.log(n) * len(runs)
+            cuts.append((cost, len(runs), edges[:-1]))
+    least = min(cuts)[0]
+    return min((runs, starts) for cost, runs, starts in cuts if math.isclose(cost, least, rel_tol=1e-9, abs_tol=1e-12))[1]
+
+
+def test_levels_equal_the_best_of_all_cuts():
+    rng = random.Random(1)
+    for _ in range(300):
+        level, counts = 100, []
+        for _ in range(rng.randint(1, 10)):
+            level += rng.choice([0, 0, 0, 80, -60])
+            counts.append(float(level + rng.choice([0, 0, 5, -5, 20])))
+        assert level_starts(counts) == cheapest_cut(counts)
+    assert level_starts([7.0] * 9) == [0] and level_starts([1.0] * 4 + [9.0] * 4) == [0, 4]
+
+
+def test_breaks_cover_all_counted_years(spark, root):
+    years = defaultdict(set)
+    for r in jobs.overall_counts(spark, root).collect():
+        if r.coc_number is not None and r.overall_homeless is not None:
+            years[r.coc_number].add(r.year)
+    held = defaultdict(set)
+    for r in jobs.count_breaks(spark, root).collect():
+        own = {y for y in years[r.coc_number] if r.from_year <= y <= r.to_year}
+        assert own and not own & held[r.coc_number] and {r.from_year, r.to_year} <= own
+        assert (r.change is None) == (r.from_year == min(years[r.coc_number])) or r.change is None
+        held[r.coc_number] |= own
+    assert held == years
