@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.functions.tables import literal_table
-from areal.operators import as_of, boundary_changes, breaks, catalog, checks, coverage, factors
-from areal.operators import known_values, maps, margins, neighbours, overlap, panel, profile
-from areal.operators import rollup, spatial, trends
+from areal.operators import as_of, boundary_changes, breaks, catalog, checks, clusters, coverage
+from areal.operators import factors, known_values, maps, margins, nearest, neighbours, overlap
+from areal.operators import panel, peers, profile, rollup, spatial, trends
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
 from areal.plans.materialize import shared_table, table_location, write_table
@@ -78,6 +78,14 @@ def region_neighbours(spark: SparkSession, root: str) -> DataFrame:
                         lambda: neighbours.region_neighbours(scan_boundaries(spark, root)))
 
 
+def nearest_region(spark: SparkSession, root: str) -> DataFrame:
+    """The closest region, and how far it is, for every tract outside all regions of a year."""
+    points = shared_table(spark, root, "tract_points", lambda: tract_points(spark, root))
+    outside = point_in_polygon_join(spark, root).filter(F.col("coc_number").isNull())
+    return nearest.nearest_region(outside.select("tract_fips", "year").join(points, "tract_fips"),
+                                  scan_boundaries(spark, root))
+
+
 def reproject_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Boundaries in longitude and latitude degrees."""
     return spatial.reproject_boundaries(scan_boundaries(spark, root))
@@ -407,6 +415,11 @@ def homelessness_factors(spark: SparkSession, root: str) -> DataFrame:
     return factors.year_effects_regression(combined_panel(spark, root))
 
 
+def region_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The five regions most alike in housing and economic conditions, per region and year."""
+    return peers.region_peers(combined_panel(spark, root))
+
+
 def write_panel(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the panel as CSV and labelled Parquet; one row per format and path."""
     out_root = out_root or table_location(spark, root, "panel_output")
@@ -627,6 +640,14 @@ def harmonized_counts(spark: SparkSession, root: str) -> DataFrame:
                                               pit_counts_long(spark, root))
 
 
+def homelessness_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Adjacent regions with unusually high or low homelessness, on the latest boundaries."""
+    latest = region_list(spark, root).agg(F.max("year")).first()[0]
+    rates = harmonized_counts(spark, root).filter(F.col("category") == pit.OVERALL_CATEGORY)
+    return clusters.homelessness_clusters(
+        rates, region_neighbours(spark, root).filter(F.col("year") == latest))
+
+
 def region_source_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of each region's people that every source covers."""
     rents = fmr.county_fair_rent(fair_rent_normalize(spark, root),

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from areal.plans import jobs
-from areal.streaming import counts, labour, populations
+from areal.streaming import counts, labour, populations, quarters
 
 
 def _split(src: str, folder, parts: int, name: str) -> str:
@@ -111,3 +112,29 @@ def test_population_stream_resumes_with_new_files(spark, data_root, tmp_path):
                                                  max_files_per_trigger=1)
     expected = jobs.region_populations(spark, root)
     assert _rows(resumed) == _rows(expected.select(*resumed.columns))
+
+
+def test_quarters_from_late_and_repeated_lines(spark, data_root, tmp_path):
+    root = str(data_root / "odd")
+    folder, held_back = _split_two(f"{root}/laus_county.parquet", tmp_path, "laus")
+    sink, cp = str(tmp_path / "sink"), str(tmp_path / "cp")
+    quarters.run_quarters_stream(spark, folder, sink, cp, max_files_per_trigger=1)
+    for path, table in held_back:
+        pq.write_table(table, path)
+    got = quarters.run_quarters_stream(spark, folder, sink, cp, max_files_per_trigger=1).collect()
+    months = {}
+    for line in pq.read_table(f"{root}/laus_county.parquet").to_pylist():
+        series, period, value = (str(line[c] or "").strip() for c in ("series_id", "period", "value"))
+        if series[-2:] in ("04", "06") and line["year"] >= 2010 and "M01" <= period <= "M12":
+            month = months.setdefault((series[5:10], line["year"], (int(period[1:]) + 2) // 3), {}).setdefault(period, {})
+            month[series[-2:]] = None if value in ("", "-") else float(value)
+    assert len(got) == len(months)
+    for r in got:
+        whole = [m for m in months[r.county_fips, r.year, r.quarter].values() if m.get("04") is not None and m.get("06") is not None]
+        assert r.months == len(whole)
+        if whole:
+            people, force = (sum(m[code] for m in whole) / len(whole) for code in ("04", "06"))
+            assert (r.unemployed, r.labour_force) == pytest.approx((people, force))
+            assert r.unemployment_rate == (pytest.approx(people / force) if force else None)
+        else:
+            assert (r.unemployed, r.labour_force, r.unemployment_rate) == (None, None, None)
