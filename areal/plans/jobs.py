@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areal.functions.tables import literal_table
 from areal.operators import as_of, boundary_changes, breaks, catalog, checks, clusters, coverage
-from areal.operators import factors, known_values, maps, margins, nearest, neighbours, overlap
+from areal.operators import factors, gaps, known_values, maps, margins, nearest, neighbours, overlap
 from areal.operators import panel, peers, profile, rollup, spatial, trends
 from areal.operators import crosswalk as xw
 from areal.operators import indicators as ind
@@ -415,6 +415,11 @@ def homelessness_factors(spark: SparkSession, root: str) -> DataFrame:
     return factors.year_effects_regression(combined_panel(spark, root))
 
 
+def fill_panel_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of the panel, missing ones estimated, with the typical error per measure."""
+    return gaps.fill_panel_gaps(combined_panel(spark, root))
+
+
 def region_peers(spark: SparkSession, root: str) -> DataFrame:
     """The five regions most alike in housing and economic conditions, per region and year."""
     return peers.region_peers(combined_panel(spark, root))
