@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import os
 import random
 import re
@@ -323,7 +324,7 @@ def test_masked_model_prefers_learned_order(spark):
     good = [" ".join(WORDS[(start + k) * 7 % 30] for k in range(80)) for start in rng.choices(range(30), k=400)]
     mixed = [" ".join(rng.sample(x.split(), 80)) for x in good[:40]]
     rows = [(i, t, "n") for i, t in enumerate([*good, *mixed, None, ""])]
-    got = masked_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, n_words string"), {"doc_id": F.col("doc_id")}, F.col("text")).toPandas().set_index("doc_id")
+    got = masked_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, n_words string"), {"doc_id": F.col("doc_id")}, F.col("text")).toPandas().set_index("doc_id").sort_index()
     assert got.per_word[:400].mean() > got.per_word[400:440].mean() + 0.1
     assert got.log_likelihood[440:].eq(0).all() and got.per_word[440:].isna().all()
 
@@ -332,8 +333,30 @@ def test_short_texts_and_both_ends_are_learned(spark):
     places = [masked_model.masked_places(b"%d" % k, 20) for k in range(200)]
     assert set(np.concatenate(places).tolist()) == set(range(20))
     texts = [(f"{a} {b} {a}".encode(),) for a in WORDS[:6] for b in WORDS[:6]]
-    model = masked_model.train(spark.createDataFrame(texts, "text binary"), masked_model.classes_of(np.zeros(masked_model.CELLS, np.int64)))
-    assert not np.allclose(model.weights, masked_model.MaskedModel(model.classes).weights)
+    table = spark.createDataFrame(texts, "text binary")
+    model = masked_model.train(table, masked_model.vocabulary_of(masked_model.count_words(table))[0])
+    assert not np.allclose(model.weights, masked_model.MaskedModel(model.n_classes).weights)
+
+
+@pytest.mark.parametrize("frequent", [1, 12, 2**20])
+def test_probabilities_of_all_words_add_up_to_one(spark, monkeypatch, frequent):
+    # Texts of one word each: every word of the vocabulary fills the same gap.
+    monkeypatch.setattr(masked_model, "FREQUENT", frequent)
+    words = [*WORDS, "a1", "é", "ça.", "--", "Extraordinary"]
+    rows = [(i, w) for i, w in enumerate([*words, *[" ".join(words[: k % 9 + 2]) for k in range(60)]])]
+    got = masked_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), {"doc_id": F.col("doc_id")}, F.col("text")).toPandas().set_index("doc_id")
+    assert len(got) == len(rows)
+    different = {w.lower(): i for i, w in enumerate(words)}
+    assert sum(math.exp(got.log_likelihood[i]) for i in different.values()) == pytest.approx(1, abs=1e-4)
+
+
+def test_word_counts_of_texts_and_an_empty_table(spark):
+    texts = ["B a  a\tc", "a", None, "", "x " * 200_000]
+    table = spark.createDataFrame([(t.encode() if t is not None else b"",) for t in texts], "text binary")
+    counts = {r.word: r.n for r in masked_model.count_words(table).collect()}
+    assert counts == {masked_model.word_key(w): n for w, n in ((b"a", 3), (b"b", 1), (b"c", 1), (b"x", 200_000))}
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert masked_model.score_texts(empty, {"doc_id": F.col("doc_id")}, F.col("text")).collect() == []
 
 
 def test_chat_log_folds_and_round_trips(spark):
