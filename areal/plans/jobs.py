@@ -231,10 +231,7 @@ def ingest_survey_extracts(spark: SparkSession, root: str) -> DataFrame:
     with their reason, the others the rows returned.
     """
     rows = survey.ingest_survey_extracts(_t(spark, root, "acs_estimates"))
-    # Rebalancing gives each year few large files and splits the largest years.
-    dealt = (rows.withColumn("quarantined", F.col("reason").isNotNull())
-             .hint("rebalance", F.col("quarantined"), F.col("year")))
-    written = write_table(spark, dealt, root, "survey_extracts", partition_by=["quarantined", "year"])
+    written = write_table(spark, rows, root, "survey_extracts", partition_by=["quarantined", "year"])
     return written.filter(~F.col("quarantined")).select(
         "geoid", "name", "variable", "estimate", "moe", "year", "geography")
 

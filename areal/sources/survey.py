@@ -130,7 +130,7 @@ def survey_values(acs: DataFrame, geography: str, variables: Mapping[str, str],
 
 
 def ingest_survey_extracts(acs: DataFrame) -> DataFrame:
-    """Typed extracts with repeated pulls collapsed and a ``reason`` on rows to quarantine.
+    """Typed extracts, repeated pulls collapsed; ``quarantined`` rows have a ``reason``.
 
     A row whose geoid length does not match its geography has a reason; the rest have
     none and form one row per ``(geoid, variable, year)``. Of quarantined rows only
@@ -149,9 +149,16 @@ def ingest_survey_extracts(acs: DataFrame) -> DataFrame:
               .when(F.length("geoid") != expected,
                     F.concat(F.lit("geoid length "), F.length("geoid").cast("string"),
                              F.lit(" does not match geography "), F.col("geography"))))
-    bad_row = F.when(F.col("reason").isNotNull(), F.struct("name", "estimate", "moe", "geography"))
+    # As text, since Spark rewrites numbers within keys and then sorts twice; adding 0 makes -0 a 0.
+    bad_row = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(
+        "name", (F.col("estimate") + 0.0).alias("estimate"), (F.col("moe") + 0.0).alias("moe"), "geography")))
+    # Dealt out by year and place, repeats meet in one partition and each year fills few of them.
+    # The dedupe sorts by its keys in this order, which also suits a write by year, so that rows
+    # move once and are sorted once.
+    keys = ["quarantined", "year", "geoid", "variable", "reason", "_bad_row"]
     return (typed.withColumn("reason", reason).withColumn("_bad_row", bad_row)
-            .dropDuplicates(["geoid", "variable", "year", "reason", "_bad_row"]).drop("_bad_row"))
+            .withColumn("quarantined", F.col("reason").isNotNull())
+            .repartitionByRange("quarantined", "year", "geoid").dropDuplicates(keys).drop("_bad_row"))
 
 
 def state_codes(acs: DataFrame) -> DataFrame:

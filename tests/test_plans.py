@@ -45,3 +45,9 @@ def test_survey_filters_reach_the_scan(spark, root):
     assert "ReadSchema: struct<geoid:string,variable:string,estimate:double,year:int,geography:string>" in plan
     # One scan and one shuffle build every tract measure of the panel.
     assert plan.count("Scan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_survey_ingest_moves_and_sorts_rows_once(spark, root):
+    from areal.sources.survey import ingest_survey_extracts
+    plan = _plan(ingest_survey_extracts(spark.read.parquet(f"{root}/acs_estimates.parquet")))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
