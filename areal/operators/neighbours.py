@@ -3,6 +3,9 @@
 Edges of two outlines that come within a millimetre of each other meet in a cell of a grid. The
 part of an edge that runs along another one is where it stays within that distance, which is a
 plain pair of inequalities, so the vertices of the two sides needn't match.
+
+Outlines hold far more bytes than the stored features, by which Spark judges their size. The joins
+are merge joins by hint, so that no outline passes through the driver.
 """
 
 from __future__ import annotations
@@ -39,8 +42,8 @@ def outlines(features: DataFrame) -> DataFrame:
     keys = ["coc_number", "year"]
     several = shapes.groupBy(*keys).count().filter("count > 1").select(*keys)
     edges = lambda df: df.select(*keys, "shape", F.explode(geo.ring_edges("geometry")).alias("e")).select(*keys, "shape", "e.*").filter("x1 <> x2 or y1 <> y2")
-    merged = edges(shapes.join(several, keys)).groupBy(*keys).applyInArrow(_merged_outline, EDGE)
-    return edges(shapes.join(several, keys, "left_anti")).drop("shape").unionByName(merged)
+    merged = edges(shapes.join(several.hint("merge"), keys)).groupBy(*keys).applyInArrow(_merged_outline, EDGE)
+    return edges(shapes.join(several.hint("merge"), keys, "left_anti")).drop("shape").unionByName(merged)
 
 
 def _merged_outline(table: pa.Table) -> pa.Table:
@@ -134,7 +137,7 @@ def region_neighbours(features: DataFrame) -> DataFrame:
 
     # Of the cells in which two edges meet, only the first counts.
     once = ((F.col("row") == F.greatest("a_first_row", "b_first_row")) & (F.col("col") == F.greatest("a_first_col", "b_first_col")))
-    near = side("a_").join(side("b_"), ["year", "row", "col"]).filter((F.col("a_coc_number") < F.col("b_coc_number")) & once & _meet())
+    near = side("a_").join(side("b_").hint("merge"), ["year", "row", "col"]).filter((F.col("a_coc_number") < F.col("b_coc_number")) & once & _meet())
     ax, ay = F.col("a_x2") - F.col("a_x1"), F.col("a_y2") - F.col("a_y1")
     bx, by = F.col("b_x2") - F.col("b_x1"), F.col("b_y2") - F.col("b_y1")
     length, own = F.hypot(bx, by), F.hypot(ax, ay)
@@ -149,7 +152,7 @@ def region_neighbours(features: DataFrame) -> DataFrame:
     before = Window.partitionBy("year", "coc_a", "coc_b", "a_x1", "a_y1", "a_x2", "a_y2").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
     new = F.greatest(F.lit(0.0), F.col("high") - F.greatest("low", F.coalesce(F.max("high").over(before), F.col("low"))))
     borders = parts.select("year", "coc_a", "coc_b", (new * F.col("own")).alias("part")).groupBy("year", "coc_a", "coc_b").agg(F.sum("part").alias("border_m"))
-    apart = _one_inside_another(features).join(borders, ["year", "coc_a", "coc_b"], "left_anti")
+    apart = _one_inside_another(features).join(borders.hint("merge"), ["year", "coc_a", "coc_b"], "left_anti")
     return borders.unionByName(apart.withColumn("border_m", F.lit(0.0)))
 
 
