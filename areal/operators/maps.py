@@ -16,6 +16,9 @@ neighbours, recomputed as neighbours go). It runs as a vertex-table job:
 4. A per-year ``percentile_approx`` of the effective areas sets the cut. Each ring
    keeps at least three vertices, so no feature disappears.
 5. Sorted ``collect_list`` rebuilds rings, parts and geometries.
+
+Vertices are many times larger than the stored features, by which Spark judges their size.
+Their joins are therefore merge joins by hint, so that none passes through the driver.
 """
 
 from __future__ import annotations
@@ -123,7 +126,7 @@ def simplify_boundaries(features: DataFrame, keep: float = DEFAULT_SMOOTH) -> Da
               .agg(F.array_sort(F.collect_set(ring_key)).alias("_rings"))
               .select("year", "x", "y", F.xxhash64("_rings").alias("sig"),
                       F.size("_rings").alias("owners")))
-    tagged = open_verts.join(owners, ["year", "x", "y"])
+    tagged = open_verts.join(owners.hint("merge"), ["year", "x", "y"])
     # A vertex is a junction for a ring when its set of rings differs from a
     # neighbour's or three rings meet there. Pinning it in every ring that has it
     # keeps both sides of a border with unequal vertex sets in step.
@@ -135,14 +138,14 @@ def simplify_boundaries(features: DataFrame, keep: float = DEFAULT_SMOOTH) -> Da
              | (F.col("sig") != next_sig))
     pinned = (tagged.withColumn("_local", local).groupBy("year", "x", "y")
               .agg(F.max("_local").alias("junction")))
-    areas = (tagged.join(pinned, ["year", "x", "y"])
+    areas = (tagged.join(pinned.hint("merge"), ["year", "x", "y"])
              .select("fid", "part", "ring", "i", "x", "y", "junction")
              .groupBy("fid", "part", "ring").applyInPandas(_ranker(), _AREA_SCHEMA))
     if features.sparkSession.sparkContext.getCheckpointDir():
         # The ranking feeds both the per-year cut and the keep filter; cut the
         # lineage once so the pandas step runs once.
         areas = areas.checkpoint(eager=True)
-    ranked = open_verts.join(areas, ["fid", "part", "ring", "i"])
+    ranked = open_verts.join(areas.hint("merge"), ["fid", "part", "ring", "i"])
     finite = F.when(~F.isnan("area") & (F.col("area") < float("inf")), F.col("area"))
     cuts = (ranked.groupBy("year")
             .agg(F.percentile_approx(finite, 1.0 - keep, 10000).alias("_cut")))
@@ -155,7 +158,7 @@ def simplify_boundaries(features: DataFrame, keep: float = DEFAULT_SMOOTH) -> Da
     # A vertex that one ring keeps stays in every ring that has it, so that both sides
     # of a border keep the same line, also round small rings.
     anywhere = judged.groupBy("year", "x", "y").agg(F.max("_keep").alias("_anywhere"))
-    kept = judged.join(anywhere, ["year", "x", "y"]).filter("_anywhere")
+    kept = judged.join(anywhere.hint("merge"), ["year", "x", "y"]).filter("_anywhere")
     ring_pts = (kept.groupBy("fid", "part", "ring")
                 .agg(F.array_sort(F.collect_list(F.struct("i", "x", "y"))).alias("_v"))
                 .select("fid", "part", "ring", F.transform("_v", lambda v: F.struct(
@@ -168,7 +171,7 @@ def simplify_boundaries(features: DataFrame, keep: float = DEFAULT_SMOOTH) -> Da
     rebuilt = (part_rings.groupBy("fid")
                .agg(F.array_sort(F.collect_list(F.struct("part", "rings"))).alias("_p"))
                .select("fid", F.transform("_p", lambda p: p["rings"]).alias("simple")))
-    return (ids.join(rebuilt, "fid", "left")
+    return (ids.join(rebuilt.hint("merge"), "fid", "left")
             .select("coc_number", "coc_name", "year",
                     F.coalesce(F.col("simple"), F.col("geometry")).alias("geometry")))
 
