@@ -86,14 +86,14 @@ def nearest_region(outside: DataFrame, features: DataFrame) -> DataFrame:
     for level in range(1, depth + 1):
         if level > 1:
             above = near.select(*point, F.col("col").alias("col_above"), F.col("row").alias("row_above"))
-            near = above.join(boxes(level), ["year", "col_above", "row_above"])
+            near = above.join(boxes(level).hint("merge"), ["year", "col_above", "row_above"])
         near = (near.withColumn("reach", F.min(_farthest_in_box()).over(per_point))
                 .filter(_nearest_in_box() <= F.col("reach") + EQUAL).select(*point, "col", "row"))
     leaves = edges.select("year", "coc_number", "x1", "y1", "x2", "y2", *cells(depth))
-    found = (near.join(leaves, ["year", "col", "row"])
+    found = (near.join(leaves.hint("merge"), ["year", "col", "row"])
              .groupBy("tract_fips", "year", "coc_number").agg(F.min(_to_edge()).alias("distance_m"))
              .withColumn("least", F.min("distance_m").over(per_point))
              .filter(F.col("distance_m") <= F.col("least") + EQUAL)
              .groupBy("tract_fips", "year").agg(F.min_by(F.struct("coc_number", "distance_m"), "coc_number").alias("best")))
-    return (outside.select("tract_fips", "year").join(found, ["tract_fips", "year"], "left")
+    return (outside.select("tract_fips", "year").join(found.hint("merge"), ["tract_fips", "year"], "left")
             .select("tract_fips", "year", "best.coc_number", "best.distance_m"))

@@ -82,7 +82,7 @@ def nearest_region(spark: SparkSession, root: str) -> DataFrame:
     """The closest region, and how far it is, for every tract outside all regions of a year."""
     points = shared_table(spark, root, "tract_points", lambda: tract_points(spark, root))
     outside = point_in_polygon_join(spark, root).filter(F.col("coc_number").isNull())
-    return nearest.nearest_region(outside.select("tract_fips", "year").join(points, "tract_fips"),
+    return nearest.nearest_region(outside.select("tract_fips", "year").join(points.hint("merge"), "tract_fips"),
                                   scan_boundaries(spark, root))
 
 
