@@ -46,7 +46,7 @@ def region_boundary_changes(assignments: DataFrame, populations: DataFrame) -> D
               .withColumn("to_year", F.lead("year").over(following))
               .withColumn("next_regions", F.lead("regions").over(following))
               .filter(F.col("to_year").isNotNull())
-              .join(people, ["tract_fips", "year"], "left")
+              .join(people.hint("merge"), ["tract_fips", "year"], "left")
               .withColumn("people", F.coalesce("value", F.lit(0.0))))
     pairs = (tracts.select(F.col("year").alias("from_year"), "to_year", "people",
                            F.explode(_moves(F.col("regions"), F.col("next_regions"))).alias("m"))
@@ -73,7 +73,7 @@ def harmonized_counts(crosswalk: DataFrame, latest: DataFrame, counts: DataFrame
     targets = (F.when(F.array_contains(holders, own), F.array(own))
                .when(F.size(holders) > 0, holders).otherwise(_nowhere()))
     parts = (crosswalk.filter(own.isNotNull())
-             .join(_region_sets(latest).select("tract_fips", "regions"), "tract_fips", "left")
+             .join(_region_sets(latest).select("tract_fips", "regions").hint("merge"), "tract_fips", "left")
              .select("year", own.alias("old"), targets.alias("targets"),
                      F.coalesce("tract_pop", F.lit(0.0)).alias("people"))
              .select("year", "old", (F.col("people") / F.size("targets")).alias("people"),
@@ -88,7 +88,7 @@ def harmonized_counts(crosswalk: DataFrame, latest: DataFrame, counts: DataFrame
     rows = (parts.filter(F.col("new").isNotNull()).join(totals, ["year", "old"])
             .join(F.broadcast(categories), "year")
             .withColumn("category", F.explode("categories"))
-            .join(known, ["year", "old", "category"], "left"))
+            .join(known.hint("merge"), ["year", "old", "category"], "left"))
     restated = rows.groupBy(F.col("new").alias("coc_number"), "year", "category").agg(
         F.sum("people").alias("population"),
         zero_sum(F.when(F.col("count").isNotNull(), F.col("people"))).alias("covered_population"),
