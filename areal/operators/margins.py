@@ -46,7 +46,7 @@ RATES: dict[str, tuple[list[Term], list[Term]]] = {
 def _with_margins(table: DataFrame, margins: DataFrame, area: str) -> DataFrame:
     """A wide survey table with each code's margin as ``m_<code>`` beside its value."""
     named = [F.col(c).alias(f"m_{c[2:]}") for c in margins.columns if c.startswith("v_")]
-    return (table.join(margins.select("geoid", "year", *named), ["geoid", "year"])
+    return (table.join(margins.select("geoid", "year", *named).hint("merge"), ["geoid", "year"])
             .withColumnRenamed("geoid", area))
 
 
@@ -87,7 +87,7 @@ def rate_margins(tract_xw: DataFrame, tracts: DataFrame, margins: DataFrame, rat
     no number, sqrt(a + R^2 b) / D.
     """
     joined = (tract_xw.filter(F.col("coc_number").isNotNull()).select("tract_fips", "year", "coc_number")
-              .join(_with_margins(tracts, margins, "tract_fips"), ["tract_fips", "year"], "left"))
+              .join(_with_margins(tracts, margins, "tract_fips").hint("merge"), ["tract_fips", "year"], "left"))
     parts = [F.struct(_squares(above).alias("a"), _squares(below).alias("b"), _total(below).alias("d")).alias(f"_{name}")
              for name, (above, below) in RATES.items()]
     found = joined.groupBy("coc_number", "year").agg(*parts)
