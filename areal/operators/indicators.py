@@ -74,7 +74,7 @@ def tract_rent_index(tract_zip: DataFrame, zip_rent: DataFrame) -> DataFrame:
 
 def region_rent_burden(tract_xw: DataFrame, burden: DataFrame) -> DataFrame:
     """Pooled shares paying over 30% and 50% of income, mean median burden."""
-    joined = _assigned(tract_xw).join(burden, ["tract_fips", "year"], "left")
+    joined = _assigned(tract_xw).join(burden.hint("merge"), ["tract_fips", "year"], "left")
     return joined.groupBy(*REGION_KEYS).agg(
         ratio_of_sums("count_30_plus", "total_computed").alias("share_rent_over_30_pct_inc"),
         ratio_of_sums("count_50_plus", "total_computed").alias("share_rent_over_50_pct_inc"),
@@ -85,7 +85,7 @@ def region_rent_burden(tract_xw: DataFrame, burden: DataFrame) -> DataFrame:
 def region_vacancy(tract_xw: DataFrame, housing: DataFrame) -> DataFrame:
     """Gross and rental vacancy rates pooled over each region's tracts."""
     joined = _assigned(tract_xw).join(
-        housing.withColumnRenamed("fips", "tract_fips"), ["tract_fips", "year"], "left")
+        housing.withColumnRenamed("fips", "tract_fips").hint("merge"), ["tract_fips", "year"], "left")
     rental_stock = (zero_sum("occupied_rental_units") + zero_sum("for_rent")
                     + zero_sum("rented_not_occupied"))
     return joined.groupBy(*REGION_KEYS).agg(
@@ -95,7 +95,7 @@ def region_vacancy(tract_xw: DataFrame, housing: DataFrame) -> DataFrame:
 
 def region_rent_index(tract_xw: DataFrame, tract_rent: DataFrame) -> DataFrame:
     """Tract rent index carried to regions, with the carried missing share."""
-    joined = _assigned(tract_xw).join(tract_rent, ["year", "tract_fips"], "left")
+    joined = _assigned(tract_xw).join(tract_rent.hint("merge"), ["year", "tract_fips"], "left")
     return joined.groupBy(*REGION_KEYS).agg(
         weighted_mean("tract_annual_mean_rent", "pct_coc_pop_from_tract")
         .alias("coc_rent_zillow"),
@@ -106,7 +106,7 @@ def region_rent_index(tract_xw: DataFrame, tract_rent: DataFrame) -> DataFrame:
 def region_program_use(tract_xw: DataFrame, program: DataFrame) -> DataFrame:
     """Pooled shares of households on each programme and adults on Medicaid."""
     joined = _assigned(tract_xw).join(
-        program.withColumnRenamed("fips", "tract_fips"), ["tract_fips", "year"], "left")
+        program.withColumnRenamed("fips", "tract_fips").hint("merge"), ["tract_fips", "year"], "left")
     medicaid = zero_sum("male_19_64_with_medicaid") + zero_sum("female_19_64_with_medicaid")
     adults = zero_sum("total_male_19_64") + zero_sum("total_female_19_64")
     return joined.groupBy(*REGION_KEYS).agg(
@@ -208,8 +208,8 @@ def tract_region_measures(tract_xw: DataFrame, tracts: DataFrame, tract_rent: Da
     so one left join to the whole table serves them all.
     """
     measures = tracts.withColumnRenamed("geoid", "tract_fips")
-    joined = (_assigned(tract_xw).join(measures, ["tract_fips", "year"], "left")
-              .join(tract_rent, ["year", "tract_fips"], "left"))
+    joined = (_assigned(tract_xw).join(measures.hint("merge"), ["tract_fips", "year"], "left")
+              .join(tract_rent.hint("merge"), ["tract_fips", "year"], "left"))
     b, h, p, m = (RENT_BURDEN_VARIABLES, HOUSING_UNIT_VARIABLES, PROGRAM_USE_VARIABLES,
                   MEDICAID_VARIABLES)
     count_30_plus = (_code(b, "count_30_35") + _code(b, "count_35_40")
