@@ -9,6 +9,10 @@ Weights run in two directions and must not be mixed up:
 
 Region totals are sums over a window on region and year, so the tables are joined once.
 A window holds one region's tracts of one year, a few thousand at most.
+
+Tables of tracts are written with few bytes a row, by which Spark judges their size. Joins
+between two of them are therefore merge joins by hint, here and in the roll-ups: a broadcast
+would pass every tract through the driver.
 """
 
 from __future__ import annotations
@@ -48,7 +52,7 @@ def tract_crosswalk(populations: DataFrame, assignments: DataFrame) -> DataFrame
     row with a null region. Totals and shares are null on unassigned rows.
     """
     rows = populations.join(
-        assignments.select("tract_fips", "year", "coc_number", "coc_name"),
+        assignments.select("tract_fips", "year", "coc_number", "coc_name").hint("merge"),
         ["tract_fips", "year"], "left")
     # Unassigned rows have a null region, often many per year; the tract code keeps them apart.
     region = Window.partitionBy("coc_number", "year",

@@ -3,10 +3,10 @@
 The point-in-polygon join is a grid equi-join, so no step compares every point with
 every region:
 
-1. Each feature's bounding box is cut into square cells. Cells that one of its edges
-   passes are border cells; each other cell is wholly inside or outside, which one
-   even-odd test of its centre decides for all points in it.
-2. A point in an inside cell is matched by the cell alone. Only a point in a border
+1. The plane is cut into square cells. Cells that one of a feature's edges passes are
+   its border cells. A run of cells between two of them in one row is wholly inside or
+   outside, which one even-odd test decides for all points in it.
+2. A point in an inside run is matched by its cell alone. Only a point in a border
    cell is tested against the edges in its horizontal band: ray casting to the right
    counts the crossings, and a point lying on an edge counts as inside.
 
@@ -16,11 +16,15 @@ nested-loop join. The cell size is a fraction of the median feature size. Cells
 in size for features too wide for it, so no feature has more than
 ``MOST_CELLS_PER_SIDE`` squared cells (see ``_feature_table``). The feature table is
 checkpointed once when the session has a checkpoint folder, since several steps read it.
+
+Cells, edges and matches are many times larger than the features that they come from, by
+which Spark judges their size. The joins are therefore merge joins by hint: a broadcast
+would pass them through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areal.functions import geometry as geo
@@ -29,6 +33,8 @@ from areal.functions import geometry as geo
 CELLS_PER_FEATURE_SIDE = 48
 # Wider features get cells of twice the side, as often as needed to stay below this.
 MOST_CELLS_PER_SIDE = 128
+# Points find the runs of inside cells by blocks of this many columns.
+CELLS_PER_BLOCK = 16
 
 
 def tract_points(shapes: DataFrame) -> DataFrame:
@@ -103,28 +109,34 @@ def point_in_polygon_join(points: DataFrame, features: DataFrame,
     def cell(v: F.Column | str) -> F.Column:
         return F.floor((F.col(v) if isinstance(v, str) else v) / size)
 
+    def block(column: str) -> F.Column:
+        return F.floor(F.col(column) / CELLS_PER_BLOCK)
+
     edges = (feats.select("fid", "level", F.explode(geo.ring_edges("geometry")).alias("e"))
              .select("fid", "level", "e.*")
              .withColumn("band", F.explode(F.sequence(
                  cell(F.least("y1", "y2")), cell(F.greatest("y1", "y2"))))))
     border = _border_cells(edges, size)
-    cells = (feats.select("fid", "level", "xmin", "xmax", F.explode(
-                 F.sequence(cell("ymin"), cell("ymax"))).alias("band"))
-             .select("fid", "level", "band", F.explode(
-                 F.sequence(cell("xmin"), cell("xmax"))).alias("col")))
-    centres = (cells.join(border, ["fid", "level", "band", "col"], "left_anti")
-               .withColumn("point_x", (F.col("col") + 0.5) * size)
-               .withColumn("point_y", (F.col("band") + 0.5) * size))
-    inside_cells = _containing(centres, edges, ["fid", "level", "band", "col"])
+    # Cells between two border cells of a row are all inside or all outside: one test for the run.
+    along = Window.partitionBy("fid", "level", "band").orderBy("col")
+    runs = (border.withColumn("first", F.col("col") + 1)
+            .withColumn("last", F.lead("col").over(along) - 1).filter("first <= last")
+            .withColumn("point_x", (F.col("first") + 0.5) * size)
+            .withColumn("point_y", (F.col("band") + 0.5) * size))
+    inside_runs = (_containing(runs, edges, ["fid", "level", "band", "first", "last"])
+                   .withColumn("block", F.explode(F.sequence(block("first"), block("last")))))
 
     pts = (points.select("tract_fips", "point_x", "point_y",
                          F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level"))
            .withColumn("band", cell("point_y")).withColumn("col", cell("point_x")))
-    near_border = _containing(pts.join(border, ["level", "band", "col"]), edges,
+    near_border = _containing(pts.join(border.hint("merge"), ["level", "band", "col"]), edges,
                               ["tract_fips", "fid"])
-    well_inside = pts.join(inside_cells, ["level", "band", "col"]).select("tract_fips", "fid")
+    well_inside = (pts.withColumn("block", block("col"))
+                   .join(inside_runs.hint("merge"), ["level", "band", "block"])
+                   .filter(F.col("col").between(F.col("first"), F.col("last")))
+                   .select("tract_fips", "fid"))
     matched = (near_border.unionByName(well_inside)
-               .join(feats.select("fid", "year", "coc_number", "coc_name"), "fid")
+               .join(feats.select("fid", "year", "coc_number", "coc_name").hint("merge"), "fid")
                .groupBy("tract_fips", "year", "coc_number")
                .agg(F.max("coc_name").alias("coc_name")))
 
@@ -135,7 +147,7 @@ def point_in_polygon_join(points: DataFrame, features: DataFrame,
     point_years = points.select(
         "tract_fips", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>"))
         .alias("year"))
-    return (point_years.join(matched, ["tract_fips", "year"], "left")
+    return (point_years.join(matched.hint("merge"), ["tract_fips", "year"], "left")
             .select("tract_fips", "year", "coc_number", "coc_name"))
 
 
@@ -168,7 +180,7 @@ def _containing(candidates: DataFrame, edges: DataFrame, keys: list[str]) -> Dat
     on_edge = (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) == 0) \
         & px.between(F.least(x1, x2), F.greatest(x1, x2)) \
         & py.between(F.least(y1, y2), F.greatest(y1, y2))
-    return (candidates.join(edges.drop("level"), ["fid", "band"])
+    return (candidates.join(edges.drop("level").hint("merge"), ["fid", "band"])
             .filter(straddles | on_edge)
             .groupBy(*keys)
             .agg(F.count_if(crosses_right).alias("_crossings"), F.max(on_edge).alias("_on_edge"))

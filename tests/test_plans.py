@@ -47,6 +47,25 @@ def test_survey_filters_reach_the_scan(spark, root):
     assert plan.count("Scan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_tracts_and_outlines_do_not_pass_through_the_driver(spark, root):
+    from areal.operators import boundary_changes, crosswalk, indicators, neighbours, spatial
+    features, points = jobs.scan_boundaries(spark, root), jobs.tract_points(spark, root)
+    held, tracts = jobs.point_in_polygon_join(spark, root), jobs.tract_survey(spark, root)
+    shares = jobs.build_tract_crosswalk(spark, root)
+    plans = {
+        "assignment": spatial.point_in_polygon_join(points, features),
+        "crosswalk": crosswalk.tract_crosswalk(crosswalk.tract_populations(tracts), held),
+        "burden": indicators.region_rent_burden(shares, indicators.tract_rent_burden(tracts)),
+        "programmes": indicators.region_program_use(shares, indicators.tract_program_use(tracts)),
+        "vacancy": indicators.region_vacancy(shares, indicators.survey_wide(tracts)),
+        "outlines": neighbours.outlines(features),
+    }
+    assert {name for name, df in plans.items() if "Broadcast" in _plan(df)} == set()
+    assert _plan(jobs.nearest_region(spark, root)).count("BroadcastHashJoin") <= 1
+    restated = _plan(boundary_changes.harmonized_counts(shares, held, jobs.pit_counts_long(spark, root)))
+    assert "SortMergeJoin [year" in restated
+
+
 def test_survey_ingest_moves_and_sorts_rows_once(spark, root):
     from areal.sources.survey import ingest_survey_extracts
     plan = _plan(ingest_survey_extracts(spark.read.parquet(f"{root}/acs_estimates.parquet")))
