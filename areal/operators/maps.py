@@ -183,6 +183,9 @@ def display_map(scanned: DataFrame, smooth: float = DEFAULT_SMOOTH,
     prefixes = list(excluded_prefixes)
     kept = scanned.filter(~F.substring("coc_number", 1, 2).isin(*prefixes))
     layer = simplify_boundaries(kept, smooth)
+    if scanned.sparkSession.sparkContext.getCheckpointDir():
+        # Each move reads the layer twice, so that two moves would simplify it four times.
+        layer = layer.checkpoint(eager=True)
     for prefix, rotation, scale, shift in moves:
         layer = move_regions(layer, prefix, rotation, scale, shift)
     return layer

@@ -66,6 +66,14 @@ def test_tracts_and_outlines_do_not_pass_through_the_driver(spark, root):
     assert "SortMergeJoin [year" in restated
 
 
+def test_moved_regions_do_not_simplify_the_map_again(spark, root):
+    from areal.operators import maps
+    from areal.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    plan = _plan(maps.display_map(jobs.scan_boundaries(spark, root)))
+    assert "SortMergeJoin" not in plan and "Window" not in plan
+
+
 def test_survey_ingest_moves_and_sorts_rows_once(spark, root):
     from areal.sources.survey import ingest_survey_extracts
     plan = _plan(ingest_survey_extracts(spark.read.parquet(f"{root}/acs_estimates.parquet")))
