@@ -152,6 +152,9 @@ def region_neighbours(features: DataFrame) -> DataFrame:
     before = Window.partitionBy("year", "coc_a", "coc_b", "a_x1", "a_y1", "a_x2", "a_y2").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
     new = F.greatest(F.lit(0.0), F.col("high") - F.greatest("low", F.coalesce(F.max("high").over(before), F.col("low"))))
     borders = parts.select("year", "coc_a", "coc_b", (new * F.col("own")).alias("part")).groupBy("year", "coc_a", "coc_b").agg(F.sum("part").alias("border_m"))
+    if features.sparkSession.sparkContext.getCheckpointDir():
+        # Read twice below.
+        borders = borders.checkpoint(eager=True)
     apart = _one_inside_another(features).join(borders.hint("merge"), ["year", "coc_a", "coc_b"], "left_anti")
     return borders.unionByName(apart.withColumn("border_m", F.lit(0.0)))
 

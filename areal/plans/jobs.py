@@ -635,12 +635,14 @@ def region_boundary_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harmonized_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Every year's counts and rates restated on the latest region boundaries."""
-    year = region_list(spark, root).agg(F.max("year")).first()[0]
-    latest = point_in_polygon_join(spark, root).filter(
-        (F.col("year") == year) & F.col("coc_number").isNotNull())
-    return boundary_changes.harmonized_counts(build_tract_crosswalk(spark, root), latest,
-                                              pit_counts_long(spark, root))
+    """Every year's counts and rates restated on the latest region boundaries, written once."""
+    def build() -> DataFrame:
+        year = region_list(spark, root).agg(F.max("year")).first()[0]
+        latest = point_in_polygon_join(spark, root).filter(
+            (F.col("year") == year) & F.col("coc_number").isNotNull())
+        return boundary_changes.harmonized_counts(build_tract_crosswalk(spark, root), latest,
+                                                  pit_counts_long(spark, root))
+    return shared_table(spark, root, "harmonized_counts", build)
 
 
 def homelessness_clusters(spark: SparkSession, root: str) -> DataFrame:

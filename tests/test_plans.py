@@ -74,6 +74,10 @@ def test_moved_regions_do_not_simplify_the_map_again(spark, root):
     assert "SortMergeJoin" not in plan and "Window" not in plan
 
 
+def test_clusters_read_stored_restated_counts(spark, root):
+    assert "tract_fips" not in _plan(jobs.homelessness_clusters(spark, root))
+
+
 def test_survey_ingest_moves_and_sorts_rows_once(spark, root):
     from areal.sources.survey import ingest_survey_extracts
     plan = _plan(ingest_survey_extracts(spark.read.parquet(f"{root}/acs_estimates.parquet")))
