@@ -388,15 +388,18 @@ def region_evictions(spark: SparkSession, root: str) -> DataFrame:
 # Panel ------------------------------------------------------------------------------
 
 def panel_with_labour(spark: SparkSession, root: str, labour_lines: DataFrame) -> DataFrame:
-    """The labelled 41-column region-by-year panel, with unemployment from ``labour_lines``."""
+    """The labelled 41-column region-by-year panel, with unemployment from ``labour_lines``.
+
+    The indicators that do not depend on these lines are written once and read back.
+    """
     unemployment = labour.county_unemployment(labour.ingest_labour_series(labour_lines))
     indicators = [
-        ind.tract_region_measures(build_tract_crosswalk(spark, root), tract_survey(spark, root),
-                                  tract_rent_index(spark, root)),
+        shared_table(spark, root, "tract_region_measures", lambda: ind.tract_region_measures(
+            build_tract_crosswalk(spark, root), tract_survey(spark, root), tract_rent_index(spark, root))),
         ind.county_region_measures(build_county_crosswalk(spark, root),
                                    county_survey(spark, root), unemployment,
                                    scan_evictions(spark, root)),
-        region_fair_rent(spark, root),
+        shared_table(spark, root, "region_fair_rent", lambda: region_fair_rent(spark, root)),
     ]
     return panel.combined_panel(region_list(spark, root), region_categories(spark, root),
                                 region_homeless_rates(spark, root), indicators)

@@ -74,6 +74,11 @@ def test_moved_regions_do_not_simplify_the_map_again(spark, root):
     assert "SortMergeJoin" not in plan and "Window" not in plan
 
 
+def test_panels_read_stored_tract_measures(spark, root):
+    lines = spark.read.parquet(f"{root}/laus_county.parquet")
+    assert "tract_fips" not in _plan(jobs.panel_with_labour(spark, root, lines))
+
+
 def test_clusters_read_stored_restated_counts(spark, root):
     assert "tract_fips" not in _plan(jobs.homelessness_clusters(spark, root))
 
